@@ -44,18 +44,34 @@ def ordered_pair(a: str | Column, b: str | Column) -> tuple[Column, Column]:
     return F.least(a, b), F.greatest(a, b)
 
 
+# Relative tolerance below which a variance or covariance counts as exactly zero.
+PEARSON_EPS = 1e-12
+# Decimal places of a similarity used for ordering, so that equal weights tie exactly.
+RANK_DECIMALS = 9
+
+
 def pearson_from_sums(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column, syy: Column,
                       min_overlap: int) -> Column:
     """Pearson correlation over n co-rated pairs from its running sums.
 
     w = (n Sxy - Sx Sy) / sqrt((n Sxx - Sx^2)(n Syy - Sy^2)); 0 when n is under the
-    overlap floor or the root is 0.  The sums are exact for whole and half stars,
-    so zero variance is detected exactly.
+    overlap floor or the root is 0.  Merged ratings such as 10/3 are not exact in
+    binary, so a variance or covariance within PEARSON_EPS of its scale counts
+    as zero, and the result is clamped to [-1, 1].
     """
     num = n * sxy - sx * sy
-    den = (n * sxx - sx * sx) * (n * syy - sy * sy)
+    vx = n * sxx - sx * sx
+    vy = n * syy - sy * sy
+    zero_var = (vx <= F.lit(PEARSON_EPS) * n * sxx) | (vy <= F.lit(PEARSON_EPS) * n * syy)
+    zero_cov = F.abs(num) <= F.lit(PEARSON_EPS) * F.sqrt(n * sxx * n * syy)
+    w = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), num / F.sqrt(vx * vy)))
     return (
         F.when(n < F.lit(min_overlap), F.lit(0.0))
-        .when(den <= F.lit(0.0), F.lit(0.0))
-        .otherwise(num / F.sqrt(den))
+        .when(zero_var | zero_cov, F.lit(0.0))
+        .otherwise(w)
     )
+
+
+def rank_key(c: str | Column) -> Column:
+    """A similarity rounded for ordering: weights equal up to rounding noise tie."""
+    return F.round(col_(c), RANK_DECIMALS)
