@@ -104,16 +104,24 @@ def prefix_tokens(clean: DataFrame, threshold: float) -> DataFrame:
     return rated.join(cut, ITEM).where(F.col("_freq") <= F.col("_cut")).select(USER, ITEM)
 
 
-def exact_jaccard_pairs(clean: DataFrame, threshold: float = 0.5) -> DataFrame:
+def exact_jaccard_pairs(clean: DataFrame, threshold: float = 0.5, only: DataFrame | None = None) -> DataFrame:
     """All business pairs with rater-set Jaccard >= threshold, exactly.
 
-    Output: business_id_1 < business_id_2, similarity, n_common.
+    With ``only`` (a frame of business_id), just the pairs with at least one
+    member in it.  Output: business_id_1 < business_id_2, similarity, n_common.
     """
     tokens = prefix_tokens(clean, threshold)
-    a = tokens.select(USER, F.col(ITEM).alias("business_id_1"))
-    b = tokens.select(USER, F.col(ITEM).alias("business_id_2"))
-    cands = (a.join(b, USER).where(F.col("business_id_1") < F.col("business_id_2"))
-             .select("business_id_1", "business_id_2").distinct())
+    probe = tokens if only is None else tokens.join(only.select(ITEM), ITEM, "left_semi")
+    a = probe.select(USER, F.col(ITEM).alias("_p"))
+    b = tokens.select(USER, F.col(ITEM).alias("_o"))
+    joined = a.join(b, USER)
+    if only is None:
+        cands = joined.where(F.col("_p") < F.col("_o")).select(
+            F.col("_p").alias("business_id_1"), F.col("_o").alias("business_id_2"))
+    else:
+        cands = joined.where(F.col("_p") != F.col("_o")).select(
+            F.least("_p", "_o").alias("business_id_1"), F.greatest("_p", "_o").alias("business_id_2"))
+    cands = cands.distinct()
     sized = size_ratio_filter(with_sizes(cands, clean), threshold)
     verified = pair_overlaps(sized, clean)
     return verified.where(F.col("similarity") >= F.lit(threshold)).select(
