@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.operators import evaluate, jaccard, predict
+from corate.operators.matrix import attach_scalars
+from corate.plans import factorization, item_cf, user_cf
 from corate.plans.inputs import CLEAN_CTES, clean_cte, clean_holdout, clean_train, holdout_rows, twin_labels
 from corate.plans.similarity import EXACT_PAIRS_CTE
 
@@ -63,6 +65,32 @@ def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(cu & cb).cast("long").alias("n_cold_both"))
 
 
+def holdout_method_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE and coverage on the held-out pairs for every predictor.
+
+    Columns: method, n_test (distinct held-out pairs), n_scored (pairs the
+    method returned), coverage (n_scored / n_test) and rmse over the scored pairs.
+    """
+    methods = {
+        "user_mean": user_cf.user_mean_predict,
+        "user_based": user_cf.user_cf_predict,
+        "item_based": item_cf.item_cf_predict,
+        "item_knn": item_cf.item_cf_knn_predict,
+        "matrix_factorisation": factorization.als_predict,
+    }
+    n_test = clean_holdout(spark, tables_dir).agg(F.count(F.lit(1)).alias("n_test"))
+    parts = []
+    for name, job in methods.items():
+        r = evaluate.rmse(job(spark, tables_dir)).select(F.lit(name).alias("method"), F.col("n_rows").alias("n_scored"),
+                                                         "rmse")
+        parts.append(r)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return attach_scalars(out, n_test).select(
+        "method", "n_test", "n_scored", (F.col("n_scored") / F.col("n_test")).alias("coverage"), "rmse")
+
+
 # Reference SQL (DuckDB).
 MEANS_CTE = """,
 means AS (SELECT user_id, avg(stars) AS mean_stars FROM train GROUP BY 1),

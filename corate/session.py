@@ -1,12 +1,14 @@
 """Session settings and shared scratch locations.
 
 Jobs that write (sinks, quarantines, streaming state) put their files under
-the folder the cluster names in ``spark.checkpoint.dir``.  The library never
-invents a machine-local folder: if the setting is missing it raises.
+the folder the cluster names in ``spark.checkpoint.dir``.  On a cluster a
+missing setting is an error; only a local-mode session falls back to a
+temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +35,20 @@ def build_session(master: str | None = None, app_name: str = "corate", conf: dic
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    Only a local-mode session without the setting gets a folder of its own
+    (a fresh temporary folder, also set as the checkpoint directory); on a
+    cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder for their output"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write need a shared folder for their output")
+        root = tempfile.mkdtemp(prefix="corate-checkpoints-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
