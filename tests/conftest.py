@@ -53,10 +53,8 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    root = data_root()
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd")
-    if os.path.isdir(os.path.join(root, "odd")):
-        odd = os.path.join(root, "odd")
+    """Small tables with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     return odd
