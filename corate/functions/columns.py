@@ -33,9 +33,12 @@ def nonempty(c: str | Column) -> Column:
 
 
 def valid_stars(c: str | Column, low: float = MIN_STARS, high: float = MAX_STARS) -> Column:
-    """True for a finite rating within [low, high]; null, NaN and out-of-range are False."""
+    """True for a finite rating within [low, high]; null, NaN and out-of-range are False (never null).
+
+    Written as plain comparisons so that the null and range tests push down into parquet scans.
+    """
     c = col_(c)
-    return F.coalesce(c.isNotNull() & ~F.isnan(c) & (c >= F.lit(low)) & (c <= F.lit(high)), F.lit(False))
+    return c.isNotNull() & ~F.isnan(c) & (c >= F.lit(low)) & (c <= F.lit(high))
 
 
 def ordered_pair(a: str | Column, b: str | Column) -> tuple[Column, Column]:

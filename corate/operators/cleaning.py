@@ -33,9 +33,14 @@ def rejection_reason(ratings: DataFrame) -> DataFrame:
 
 
 def valid_rows(ratings: DataFrame) -> DataFrame:
-    """Trimmed valid rows, not merged (repeats kept)."""
-    t = with_trimmed_ids(ratings.select(USER, ITEM, STARS))
-    return t.where(nonempty(USER) & nonempty(ITEM) & valid_stars(STARS))
+    """Trimmed valid rows, not merged (repeats kept).
+
+    The null and range tests on the raw columns come first so that they reach the scan.
+    """
+    raw = ratings.select(USER, ITEM, STARS).where(
+        F.col(USER).isNotNull() & F.col(ITEM).isNotNull() & valid_stars(STARS))
+    t = with_trimmed_ids(raw)
+    return t.where(nonempty(USER) & nonempty(ITEM))
 
 
 def rejected_rows(ratings: DataFrame) -> DataFrame:

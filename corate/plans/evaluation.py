@@ -37,7 +37,7 @@ def canonical_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _found_and_truth(spark: SparkSession, tables_dir: str):
-    found = jaccard.exact_jaccard_pairs(clean_train(spark, tables_dir), THRESHOLD)
+    found = jaccard.exact_jaccard_pairs(clean_train(spark, tables_dir, staged=True), THRESHOLD)
     truth = evaluate.canonical_pairs(twin_labels(spark, tables_dir))
     return found, truth
 

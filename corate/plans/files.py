@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from corate.operators import evaluate, factorization, ids, jaccard, pearson, predict
 from corate.plans.inputs import clean_holdout, clean_train, twin_labels
 from corate.plans.similarity import similar_items_banded
-from corate.session import scratch_path
+from corate.session import scratch_path, stage
 from corate.sources import rating_text, writers
 from corate.sources.tables import LINES, read_table
 
@@ -51,7 +51,7 @@ def similar_businesses_job(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or scratch_path(spark, "similar_businesses_job")
     lines = _lines(spark, tables_dir)
     _quarantine(lines, f"{out}/quarantine")
-    train = rating_text.side_ratings(lines, "train")
+    train = stage(spark, rating_text.side_ratings(lines, "train"), "train_from_lines")
     pairs = similar_items_banded(train, 10, 2, THRESHOLD)
     writers.write_csv(pairs, f"{out}/similar_pairs", writers.PAIRS_HEADER, sort_by=("business_id_1", "business_id_2"),
                       single_file=True)
@@ -62,7 +62,8 @@ def als_prediction_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """ALS (rank 50, 10 iterations, 0.25) on raw training files, predicting validation pairs with original ids."""
     out = out_dir or scratch_path(spark, "als_prediction_job")
     lines = _lines(spark, tables_dir)
-    train, test = rating_text.side_ratings(lines, "train"), rating_text.side_ratings(lines, "val")
+    train = stage(spark, rating_text.side_ratings(lines, "train"), "train_from_lines")
+    test = rating_text.side_ratings(lines, "val")
     dictionary = ids.id_dictionary(train, test)
     model = factorization.fit(ids.encode_ratings(train, dictionary))
     scored = factorization.predict(model, test, dictionary)
@@ -75,7 +76,8 @@ def user_cf_prediction_job(spark: SparkSession, tables_dir: str, out_dir: str |
     """User-based CF (floor 150, 11 weakest neighbours) from raw files; writes predictions and RMSE."""
     out = out_dir or scratch_path(spark, "user_cf_prediction_job")
     lines = _lines(spark, tables_dir)
-    train, test = rating_text.side_ratings(lines, "train"), rating_text.side_ratings(lines, "val")
+    train = stage(spark, rating_text.side_ratings(lines, "train"), "train_from_lines")
+    test = rating_text.side_ratings(lines, "val")
     edges = pearson.symmetric_edges(pearson.user_pearson(train, USER_FLOOR), "user_id_1", "user_id_2",
                                     "user_id", "neighbor_id")
     scored = predict.user_cf_predict(test, train, edges, k=11, strongest=False)
@@ -86,7 +88,8 @@ def item_cf_prediction_job(spark: SparkSession, tables_dir: str, out_dir: str |
     """Item-based CF with Pearson weights (floor 500) only for MinHash-similar pairs, from raw files."""
     out = out_dir or scratch_path(spark, "item_cf_prediction_job")
     lines = _lines(spark, tables_dir)
-    train, test = rating_text.side_ratings(lines, "train"), rating_text.side_ratings(lines, "val")
+    train = stage(spark, rating_text.side_ratings(lines, "train"), "train_from_lines")
+    test = rating_text.side_ratings(lines, "val")
     gate = similar_items_banded(train, 10, 2, THRESHOLD)
     weights = pearson.item_pearson_gated(train, gate, ITEM_FLOOR)
     edges = pearson.symmetric_edges(weights, "business_id_1", "business_id_2", "business_id", "neighbor_id")
@@ -105,7 +108,7 @@ def _write_scored(spark: SparkSession, scored: DataFrame, out: str) -> DataFrame
 
 def lsh_label_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MinHash similar pairs (10 bands of 2) scored against the curated twin labels."""
-    found = similar_items_banded(clean_train(spark, tables_dir), 10, 2, THRESHOLD)
+    found = similar_items_banded(clean_train(spark, tables_dir, staged=True), 10, 2, THRESHOLD)
     truth = evaluate.canonical_pairs(twin_labels(spark, tables_dir))
     return evaluate.pair_precision_recall(found, truth)
 
@@ -113,7 +116,7 @@ def lsh_label_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_similar_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exact similar pairs written as sorted CSV with the classic header, read back."""
     out = out_dir or scratch_path(spark, "write_similar_pairs")
-    pairs = jaccard.exact_jaccard_pairs(clean_train(spark, tables_dir), THRESHOLD)
+    pairs = jaccard.exact_jaccard_pairs(clean_train(spark, tables_dir, staged=True), THRESHOLD)
     writers.write_csv(pairs, f"{out}/similar_pairs", writers.PAIRS_HEADER, sort_by=("business_id_1", "business_id_2"))
     return writers.read_pairs_csv(spark, f"{out}/similar_pairs")
 

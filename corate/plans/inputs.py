@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.operators.cleaning import clean_ratings, valid_rows
+from corate.session import stage
 from corate.sources.tables import HOLDOUT, TRAIN, TWINS, read_table
 
 
-def clean_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_ratings(read_table(spark, tables_dir, TRAIN))
+def clean_train(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
+    """Clean training ratings; ``staged`` writes them once for jobs that read them in many branches."""
+    clean = clean_ratings(read_table(spark, tables_dir, TRAIN))
+    return stage(spark, clean, "clean_train") if staged else clean
 
 
-def clean_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_holdout(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
     """Distinct held-out pairs with their merged stars."""
-    return clean_ratings(read_table(spark, tables_dir, HOLDOUT))
+    clean = clean_ratings(read_table(spark, tables_dir, HOLDOUT))
+    return stage(spark, clean, "clean_holdout") if staged else clean
 
 
 def holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

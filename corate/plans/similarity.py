@@ -21,7 +21,7 @@ PAIR_KEY = ["business_id_1", "business_id_2"]
 
 
 def _reference_signatures(spark: SparkSession, tables_dir: str):
-    clean = clean_train(spark, tables_dir)
+    clean = clean_train(spark, tables_dir, staged=True)
     return clean, minhash.signatures_reference(clean)
 
 
@@ -81,15 +81,15 @@ def size_ratio_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_jaccard_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every business pair with rater-set Jaccard >= 0.5, by an exact prefix-filtered join."""
-    return jaccard.exact_jaccard_pairs(clean_train(spark, tables_dir), THRESHOLD)
+    return jaccard.exact_jaccard_pairs(clean_train(spark, tables_dir, staged=True), THRESHOLD)
 
 
 def sorted_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact similar pairs in byte order of (business_id_1, business_id_2) with their position.
 
-    The global order is a range-partitioned sort; positions come from per-partition
-    counts shifted by the running total of earlier partitions, so no window runs
-    on a single partition.
+    Positions come from ranks within buckets of the first id's leading bytes,
+    shifted by the running count of earlier buckets, so no window runs on a
+    single partition.
     """
     pairs = exact_jaccard_pairs(spark, tables_dir).select(*PAIR_KEY, "similarity")
     return with_global_position(pairs, PAIR_KEY, "position")
@@ -112,13 +112,13 @@ def with_global_position(df: DataFrame, order_cols: list[str], position_col: str
 
 def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate Jaccard self-join: 20 universal hashes in 10 bands of 2, verified exactly."""
-    clean = clean_train(spark, tables_dir)
+    clean = clean_train(spark, tables_dir, staged=True)
     return similar_items_banded(clean, 10, 2)
 
 
 def similar_items_14_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same self-join with 28 hashes in 14 bands of 2."""
-    clean = clean_train(spark, tables_dir)
+    clean = clean_train(spark, tables_dir, staged=True)
     return similar_items_banded(clean, 14, 2)
 
 
@@ -153,7 +153,7 @@ def lsh_band_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     measured against the exact pairs, and the theoretical candidate probability
     of a pair at the threshold is reported beside it.
     """
-    clean = clean_train(spark, tables_dir)
+    clean = clean_train(spark, tables_dir, staged=True)
     truth = jaccard.exact_jaccard_pairs(clean, THRESHOLD).select(*PAIR_KEY)
     settings = [(10, 2), (14, 2), (5, 4), (20, 1), (7, 3)]
     parts = []

@@ -55,3 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/corate/{name}/{uuid.uuid4().hex}"
+
+
+def stage(spark: SparkSession, df, name: str):
+    """Write ``df`` once as parquet under the checkpoint root and return it read back.
+
+    Used where a job reads the same derived table in several branches: each
+    branch then scans the staged files instead of recomputing (and reshuffling)
+    the derivation, and the lineage is cut, so a lost executor only re-reads files.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

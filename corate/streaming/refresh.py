@@ -18,7 +18,10 @@ USER, ITEM = "user_id", "business_id"
 
 
 def refresh_user_means(previous: DataFrame, current: DataFrame, touched_users: DataFrame) -> DataFrame:
-    """(user_id, mean_stars, n_ratings) after the touched users' ratings changed."""
+    """(user_id, mean_stars, n_ratings) after the touched users' ratings changed.
+
+    ``current`` needs to hold the current ratings of the touched users only.
+    """
     kept = previous.join(touched_users, USER, "left_anti")
     fresh = user_means(current.join(touched_users, USER, "left_semi"))
     return kept.unionByName(fresh)
