@@ -1,11 +1,8 @@
 """Id dictionaries, encodings and id-set comparisons.
 
 Dense indices are assigned in ascending byte order of the id without a
-single-partition window: ids are bucketed by their first bytes (a bucket order
-that agrees with byte order), ranked inside each bucket in parallel, and
-shifted by the running count of the earlier buckets.  The table of bucket
-offsets has at most 256^k + ... + 1 rows per kind for a k-byte prefix, so it is
-broadcast with a proven size bound.
+single-partition window: ids are range-partitioned, ranked inside each range
+in parallel, and shifted by the running count of the earlier ranges.
 """
 
 from __future__ import annotations
@@ -13,36 +10,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corate.session import stage
+
 USER, ITEM, STARS = "user_id", "business_id", "stars"
 KIND_USER, KIND_ITEM = "user", "business"
 
 
-def dense_index(ids: DataFrame, id_col: str, group_cols: tuple[str, ...] = (), prefix_bytes: int = 2,
-                idx_col: str = "idx", total_col: str | None = None) -> DataFrame:
-    """Give each distinct id of ``ids`` an index 0..count-1 (per group) in byte order.
+def global_rank(rows: DataFrame, order_cols: list[str], group_cols: tuple[str, ...] = (), rank_col: str = "idx",
+                start: int = 0, total_col: str | None = None, n_ranges: int | None = None) -> DataFrame:
+    """Attach a dense rank (start, start+1, ...) per group in ascending order of unique ``order_cols``.
 
-    ``ids`` must hold each (group, id) once.  The result is deterministic for
-    the same input, whatever its partitioning.
+    Rows are range-partitioned on (group, order) with sampled boundaries, so
+    ranges stay balanced however the keys are distributed (shared prefixes,
+    hot groups).  The partitioned rows are staged once so that every range keeps
+    its number, ranked within their range in parallel, and shifted by the
+    running count of earlier ranges of the group.  The offsets table has one row
+    per range and group, so it is broadcast with a proven bound.
     """
+    spark = rows.sparkSession
     groups = list(group_cols)
-    bucketed = ids.select(*groups, id_col).withColumn(
-        "_bucket", F.substring(F.col(id_col).cast("binary"), 1, prefix_bytes))
-    counts = bucketed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n, *groups, *order_cols).withColumn("_range", F.spark_partition_id())
+    staged = stage(spark, ranged, "ranked")
+    counts = staged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *groups, "_bucket",
+        *groups, "_range",
         F.coalesce(F.sum("_n").over(running), F.lit(0)).cast("long").alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(*groups)).cast("long").alias("_total"),
-    )
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(id_col)) - 1)
-    out = local.join(F.broadcast(offsets), [*groups, "_bucket"])
-    cols = [*groups, id_col, (F.col("_offset") + F.col("_local")).cast("long").alias(idx_col)]
+        F.sum("_n").over(Window.partitionBy(*groups)).cast("long").alias("_total"))
+    local = staged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*groups, "_range").orderBy(*order_cols)) - 1)
+    out = local.join(F.broadcast(offsets), [*groups, "_range"])
+    cols = [*rows.columns, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("long").alias(rank_col)]
     if total_col:
         cols.append(F.col("_total").alias(total_col))
     return out.select(*cols)
 
 
+def dense_index(ids: DataFrame, id_col: str, group_cols: tuple[str, ...] = (), idx_col: str = "idx",
+                total_col: str | None = None) -> DataFrame:
+    """Give each distinct id of ``ids`` an index 0..count-1 (per group) in byte order.
+
+    ``ids`` must hold each (group, id) once.  The result is deterministic for
+    the same input, whatever its partitioning.
+    """
+    return global_rank(ids.select(*group_cols, id_col), [id_col], group_cols, idx_col, 0, total_col)
+
+
 def kind_ids(ratings: DataFrame) -> DataFrame:
     """(kind, id) rows of a ratings frame, not de-duplicated."""
     return ratings.select(F.lit(KIND_USER).alias("kind"), F.col(USER).alias("id")).unionByName(
@@ -63,10 +77,10 @@ def cold_start_ids(train: DataFrame, holdout: DataFrame) -> DataFrame:
         "kind", F.when(F.col("in_train"), F.lit("train_only")).otherwise(F.lit("holdout_only")).alias("side"), "id")
 
 
-def id_dictionary(train: DataFrame, holdout: DataFrame | None = None, prefix_bytes: int = 2) -> DataFrame:
+def id_dictionary(train: DataFrame, holdout: DataFrame | None = None) -> DataFrame:
     """(kind, id, idx): a dense byte-order index per kind over the ids of both frames."""
     ids = kind_ids(train) if holdout is None else kind_ids(train).unionByName(kind_ids(holdout))
-    return dense_index(ids.distinct(), "id", ("kind",), prefix_bytes=prefix_bytes)
+    return dense_index(ids.distinct(), "id", ("kind",))
 
 
 def _side(dictionary: DataFrame, kind: str, id_name: str, idx_name: str) -> DataFrame:

@@ -8,11 +8,12 @@ far fewer spurious candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.hashing import REFERENCE_TRIPLES
 from corate.operators import jaccard, minhash
+from corate.operators.ids import global_rank
 from corate.operators.matrix import item_user_sets as _item_user_sets
 from corate.plans.inputs import clean_cte, clean_train
 
@@ -87,27 +88,11 @@ def exact_jaccard_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sorted_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact similar pairs in byte order of (business_id_1, business_id_2) with their position.
 
-    Positions come from ranks within buckets of the first id's leading bytes,
-    shifted by the running count of earlier buckets, so no window runs on a
-    single partition.
+    Positions come from ranks within sampled key ranges shifted by the running
+    count of earlier ranges, so no window runs on a single partition.
     """
     pairs = exact_jaccard_pairs(spark, tables_dir).select(*PAIR_KEY, "similarity")
-    return with_global_position(pairs, PAIR_KEY, "position")
-
-
-def with_global_position(df: DataFrame, order_cols: list[str], position_col: str) -> DataFrame:
-    """Attach a 1-based position in ascending order of ``order_cols`` (unique keys)."""
-    first = order_cols[0]
-    bucketed = df.withColumn("_bucket", F.substring(F.col(first).cast("binary"), 1, 2))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    local = bucketed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
-    out = local.join(F.broadcast(offsets), "_bucket")
-    return out.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(position_col)).orderBy(
-        position_col)
+    return global_rank(pairs, PAIR_KEY, rank_col="position", start=1).orderBy("position")
 
 
 def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:

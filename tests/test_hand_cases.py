@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.hashing import reference_hash
 from corate.operators import cleaning, evaluate, jaccard, matrix, minhash, pearson, predict
-from corate.operators.ids import dense_index
+from corate.operators.ids import dense_index, global_rank
 
 RATING_SCHEMA = "user_id string, business_id string, stars double"
 
@@ -206,3 +206,11 @@ def test_overlap_floor_is_inclusive(spark, n_common, floor, kept):
                                      "stars_2 double")
     out = pearson.pearson(df, "user_id_1", "user_id_2", floor, positive_only=False)
     assert (out.count() == 1) == kept
+
+
+def test_dense_index_with_shared_prefixes_over_several_ranges(spark):
+    ids = [f"user_{k:06d}" for k in range(0, 3000, 7)] + ["user_", "user_0", "v"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").repartition(5)
+    got = {r.id: r.idx for r in global_rank(df, ["id"], n_ranges=4).collect()}
+    expected = sorted(ids, key=lambda s: s.encode("utf-8"))
+    assert got == {i: k for k, i in enumerate(expected)}
