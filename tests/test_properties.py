@@ -133,3 +133,38 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, tables_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_band_sweep_is_consistent_with_exact_pairs(spark, tables_dir):
+    from corate.plans.similarity import lsh_band_sweep
+    n_true = jaccard.exact_jaccard_pairs(clean_train(spark, tables_dir)).count()
+    rows = lsh_band_sweep(spark, tables_dir).collect()
+    assert {(r.bands, r.rows) for r in rows} >= {(10, 2), (14, 2)}
+    for r in rows:
+        assert r.n_true == n_true and 0 <= r.n_found <= r.n_true
+        assert r.n_candidates >= r.n_found
+        assert r.recall == pytest.approx(r.n_found / n_true)
+
+
+def test_method_report_agrees_with_the_single_queries(spark, tables_dir):
+    from corate.plans import evaluation
+    report = {r.method: r for r in evaluation.holdout_method_report(spark, tables_dir).collect()}
+    base = evaluation.rmse(spark, tables_dir).first()
+    assert report["user_mean"].rmse == pytest.approx(base.rmse) and report["user_mean"].coverage == 1.0
+    for m in ("user_based", "item_based", "item_knn"):
+        assert report[m].coverage == 1.0
+    assert 0 < report["matrix_factorisation"].coverage < 1.0
+
+
+def test_file_jobs_meet_their_bounds(spark, odd_dir):
+    from conftest import duck
+    from corate.plans import evaluation, files
+    con = duck(odd_dir)
+    exact = {(a, b): s for a, b, s in con.execute(files.SIMILAR_BUSINESSES_JOB_SQL).fetchall()}
+    found = _pairs(files.similar_businesses_job(spark, odd_dir))
+    assert set(found) <= set(exact) and len(found) >= 0.9 * len(exact)
+    got = files.lsh_label_validation_job(spark, odd_dir).first()
+    want = evaluation.pair_precision_recall(spark, odd_dir).first()
+    assert got.tp <= want.tp and got.fp <= want.fp and got.fn >= want.fn and got.tp >= 0.9 * want.tp
+    preds = files.als_prediction_job(spark, odd_dir)
+    assert preds.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
