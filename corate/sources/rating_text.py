@@ -27,22 +27,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: adds kind (``header``, ``empty`` or ``data``), the trimmed fields and stars.
 
     Columns: file, line_no, line, kind, n_fields, user_id, business_id, stars_text, stars.
+    Each step reads the columns of the step before, so every line is split and
+    matched once; the parsed struct is produced by a generator, which keeps
+    later filters from re-inlining the parsing expressions.
     """
-    text = F.regexp_replace(F.col("line"), "^" + BOM, "")
-    outer = trim_chars(text, ID_WHITESPACE)
-    kind = F.when(outer == F.lit(HEADER), F.lit("header")).when(F.length(outer) == 0, F.lit("empty")).otherwise(
-        F.lit("data"))
-    fields = F.split(text, ",", -1)
-
-    def field(i: int):
-        return trim_chars(F.get(fields, i), FIELD_WHITESPACE)
-
-    stars_text = field(2)
-    number = F.when(stars_text.rlike(DECIMAL_PATTERN), stars_text.cast("double"))
-    finite = F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
-    return lines.select(
-        "file", "line_no", "line", kind.alias("kind"), F.size(fields).alias("n_fields"),
-        field(0).alias(USER), field(1).alias(ITEM), stars_text.alias("stars_text"), finite.alias(STARS))
+    step1 = lines.select("file", "line_no", "line", F.regexp_replace(F.col("line"), "^" + BOM, "").alias("_text"))
+    step2 = step1.select("file", "line_no", "line", trim_chars("_text", ID_WHITESPACE).alias("_outer"),
+                         F.split("_text", ",", -1).alias("_fields"))
+    step3 = step2.select(
+        "file", "line_no", "line", "_outer", F.size("_fields").alias("n_fields"),
+        trim_chars(F.get(F.col("_fields"), 0), FIELD_WHITESPACE).alias(USER),
+        trim_chars(F.get(F.col("_fields"), 1), FIELD_WHITESPACE).alias(ITEM),
+        trim_chars(F.get(F.col("_fields"), 2), FIELD_WHITESPACE).alias("stars_text"))
+    step4 = step3.withColumn("_number", F.when(F.col("stars_text").rlike(DECIMAL_PATTERN),
+                                               F.col("stars_text").cast("double")))
+    kind = (F.when(F.col("_outer") == F.lit(HEADER), F.lit("header"))
+            .when(F.length("_outer") == 0, F.lit("empty")).otherwise(F.lit("data")))
+    finite = F.when(~F.isnan("_number") & (F.abs("_number") < F.lit(float("inf"))), F.col("_number"))
+    parsed = F.struct(F.col("file"), F.col("line_no"), F.col("line"), kind.alias("kind"), F.col("n_fields"),
+                      F.col(USER), F.col(ITEM), F.col("stars_text"), finite.alias(STARS))
+    return step4.select(F.inline(F.array(parsed)))
 
 
 def read_ratings(lines: DataFrame) -> DataFrame:
