@@ -10,6 +10,7 @@ from corate.operators.matrix import attach_scalars
 from corate.plans import factorization, item_cf, user_cf
 from corate.plans.inputs import CLEAN_CTES, clean_cte, clean_holdout, clean_train, holdout_rows, twin_labels
 from corate.plans.similarity import EXACT_PAIRS_CTE
+from corate.plans.user_cf import pearson_sql
 
 THRESHOLD = 0.5
 
@@ -91,6 +92,12 @@ def holdout_method_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "method", "n_test", "n_scored", (F.col("n_scored") / F.col("n_test")).alias("coverage"), "rmse")
 
 
+def twin_label_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit the curated twin labels: each labelled pair with its exact Jaccard, Pearson and verdict."""
+    clean = clean_train(spark, tables_dir, staged=True)
+    return evaluate.label_scores(evaluate.canonical_pairs(twin_labels(spark, tables_dir)), clean, THRESHOLD)
+
+
 # Reference SQL (DuckDB).
 MEANS_CTE = """,
 means AS (SELECT user_id, avg(stars) AS mean_stars FROM train GROUP BY 1),
@@ -138,3 +145,19 @@ SELECT count(*) AS n_rows,
        count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM train)
                         AND business_id NOT IN (SELECT business_id FROM train)) AS n_cold_both
 FROM test"""
+
+TWIN_LABEL_SCORES_SQL = "WITH " + clean_cte("train", "train_ratings") + "," + TRUTH_CTE + """,
+sizes AS (SELECT business_id, count(*) AS n FROM train GROUP BY 1),
+sized AS (SELECT t.business_id_1, t.business_id_2, t.n_labels, coalesce(s1.n, 0) AS n_1, coalesce(s2.n, 0) AS n_2
+          FROM truth t LEFT JOIN sizes s1 ON s1.business_id = t.business_id_1
+          LEFT JOIN sizes s2 ON s2.business_id = t.business_id_2),
+co AS (SELECT t.business_id_1, t.business_id_2, a.stars AS x, b.stars AS y FROM truth t
+       JOIN train a ON a.business_id = t.business_id_1
+       JOIN train b ON b.business_id = t.business_id_2 AND b.user_id = a.user_id),
+""" + pearson_sql("co", "business_id_1", "business_id_2", 2) + """
+SELECT s.business_id_1, s.business_id_2, s.n_labels, s.n_1, s.n_2, coalesce(p.n_common, 0) AS n_common,
+       CAST(coalesce(p.n_common, 0) AS DOUBLE) / nullif(s.n_1 + s.n_2 - coalesce(p.n_common, 0), 0) AS jaccard,
+       coalesce(p.similarity, 0.0) AS pearson,
+       CASE WHEN CAST(coalesce(p.n_common, 0) AS DOUBLE) / nullif(s.n_1 + s.n_2 - coalesce(p.n_common, 0), 0) >= 0.5
+            THEN 'similar' ELSE 'dissimilar' END AS verdict
+FROM sized s LEFT JOIN pear p USING (business_id_1, business_id_2)"""
