@@ -30,7 +30,7 @@ def twin_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TWINS)
 
 
-# SQL (DuckDB dialect) for the same clean inputs, shared by the reference SQL of the jobs.
+# SQL (DuckDB dialect) for the same clean inputs, shared by the SQL that states what each job returns.
 CLEAN_TRAIN_SQL = """
 SELECT user_id, business_id, avg(stars) AS stars, count(*) AS n_rows
 FROM (SELECT trim(user_id, ' ' || chr(9) || chr(10) || chr(13)) AS user_id,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.functions.hashing import REFERENCE_TRIPLES
+from corate.functions.hashing import FIXED_TRIPLES
 from corate.operators import jaccard, minhash
 from corate.operators.ids import global_rank
 from corate.operators.matrix import item_user_sets as _item_user_sets
@@ -21,13 +21,13 @@ THRESHOLD = 0.5
 PAIR_KEY = ["business_id_1", "business_id_2"]
 
 
-def _reference_signatures(spark: SparkSession, tables_dir: str):
+def _fixed_signatures(spark: SparkSession, tables_dir: str):
     clean = clean_train(spark, tables_dir, staged=True)
-    return clean, minhash.signatures_reference(clean)
+    return clean, minhash.signatures_fixed(clean)
 
 
-def _reference_candidates(spark: SparkSession, tables_dir: str):
-    clean, sigs = _reference_signatures(spark, tables_dir)
+def _fixed_candidates(spark: SparkSession, tables_dir: str):
+    clean, sigs = _fixed_signatures(spark, tables_dir)
     return clean, sigs, minhash.banded_candidates(sigs, 10, 2)
 
 
@@ -38,45 +38,45 @@ def item_user_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minhash_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20-value signature of every business under the fixed triples."""
-    return _reference_signatures(spark, tables_dir)[1]
+    return _fixed_signatures(spark, tables_dir)[1]
 
 
 def lsh_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten bands of two consecutive signature values per business."""
-    return minhash.bands(_reference_signatures(spark, tables_dir)[1], 10, 2)
+    return minhash.bands(_fixed_signatures(spark, tables_dir)[1], 10, 2)
 
 
 def lsh_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Band keys shared by two or more businesses, with their size."""
-    return minhash.buckets(minhash.bands(_reference_signatures(spark, tables_dir)[1], 10, 2))
+    return minhash.buckets(minhash.bands(_fixed_signatures(spark, tables_dir)[1], 10, 2))
 
 
 def lsh_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct business pairs sharing a bucket in some band."""
-    return _reference_candidates(spark, tables_dir)[2]
+    return _fixed_candidates(spark, tables_dir)[2]
 
 
 def jaccard_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact Jaccard of every candidate pair, no threshold."""
-    clean, _, cands = _reference_candidates(spark, tables_dir)
+    clean, _, cands = _fixed_candidates(spark, tables_dir)
     return jaccard.verify_candidates(cands, clean).select(*PAIR_KEY, "similarity")
 
 
 def filter_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates whose exact Jaccard reaches 0.5, inclusive."""
-    clean, _, cands = _reference_candidates(spark, tables_dir)
+    clean, _, cands = _fixed_candidates(spark, tables_dir)
     return jaccard.similar_pairs(cands, clean, THRESHOLD).select(*PAIR_KEY, "similarity")
 
 
 def signature_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signature-only scores of each candidate pair."""
-    _, sigs, cands = _reference_candidates(spark, tables_dir)
+    _, sigs, cands = _fixed_candidates(spark, tables_dir)
     return minhash.signature_similarity(cands, sigs)
 
 
 def size_ratio_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates whose smaller rater set is at least half the larger."""
-    clean, _, cands = _reference_candidates(spark, tables_dir)
+    clean, _, cands = _fixed_candidates(spark, tables_dir)
     return jaccard.size_ratio_filter(jaccard.with_sizes(cands, clean), THRESHOLD).select(*PAIR_KEY, "n_1", "n_2")
 
 
@@ -116,7 +116,7 @@ def similar_items_banded(clean: DataFrame, n_bands: int, rows: int, threshold: f
 
 def lsh_recall_vs_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates made by the fixed-triple banding and the share of exact pairs among them."""
-    clean, _, cands = _reference_candidates(spark, tables_dir)
+    clean, _, cands = _fixed_candidates(spark, tables_dir)
     truth = jaccard.exact_jaccard_pairs(clean, THRESHOLD).select(*PAIR_KEY)
     return recall_summary(cands, truth)
 
@@ -155,7 +155,7 @@ def lsh_band_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the fixed-triple pipeline and the exact pairs.
-_TRIPLES_SQL = ", ".join(f"({k}, {a}, {b}, {p})" for k, (a, b, p) in enumerate(REFERENCE_TRIPLES))
+_TRIPLES_SQL = ", ".join(f"({k}, {a}, {b}, {p})" for k, (a, b, p) in enumerate(FIXED_TRIPLES))
 
 SIGNATURES_SQL = "WITH " + clean_cte("train", "train_ratings") + f""",
 users AS (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS x, count(*) OVER () AS m

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from corate.functions.hashing import reference_hash
+from corate.functions.hashing import triple_hash
 from corate.operators import cleaning, evaluate, jaccard, matrix, minhash, pearson, predict
 from corate.operators.ids import dense_index, global_rank
 
@@ -55,11 +55,11 @@ def test_exact_jaccard_pairs_at_half(spark):
     assert got == {("A", "B"): 0.5, ("A", "C"): 1.0, ("B", "C"): 0.5}
 
 
-def test_reference_hash_signatures(spark):
+def test_triple_hash_signatures(spark):
     df = spark.createDataFrame([(item, x) for item, users in SETS.items() for x in users], "business_id string, x long")
     triples = [(1, 1, 5), (3, 1, 5)]
     m = F.lit(7)
-    sig = df.groupBy("business_id").agg(*[F.min(reference_hash(F.col("x"), t, m)).alias(f"h{k}")
+    sig = df.groupBy("business_id").agg(*[F.min(triple_hash(F.col("x"), t, m)).alias(f"h{k}")
                                          for k, t in enumerate(triples)])
     got = {r.business_id: [r.h0, r.h1] for r in sig.collect()}
     assert got == {"A": [1, 1], "B": [2, 0], "C": [1, 1], "D": [0, 1]}

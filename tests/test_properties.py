@@ -46,8 +46,8 @@ def test_repartitioning_changes_nothing(spark, small_dir):
     a = jaccard.exact_jaccard_pairs(clean)
     b = jaccard.exact_jaccard_pairs(clean.repartition(3, "user_id"))
     assert _pairs(a) == _pairs(b)
-    s1 = minhash.signatures_reference(clean)
-    s2 = minhash.signatures_reference(clean.repartition(5))
+    s1 = minhash.signatures_fixed(clean)
+    s2 = minhash.signatures_fixed(clean.repartition(5))
     assert {r.business_id: r.signature for r in s1.collect()} == {r.business_id: r.signature for r in s2.collect()}
 
 
