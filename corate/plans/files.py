@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.operators import evaluate, factorization, ids, jaccard, pearson, predict
-from corate.plans.inputs import clean_holdout, clean_train, twin_labels
+from corate.plans import item_cf, similarity, user_cf
+from corate.plans.inputs import CLEAN_CTES, clean_holdout, clean_train, twin_labels
 from corate.plans.similarity import similar_items_banded
 from corate.session import scratch_path, stage
 from corate.sources import rating_text, writers
@@ -158,32 +159,16 @@ test AS (SELECT user_id, business_id, avg(stars) AS stars FROM valid WHERE side
 
 
 def _from_lines(sql: str) -> str:
-    from corate.plans.inputs import CLEAN_CTES
-    assert sql.startswith(CLEAN_CTES)
+    """The same SQL with the clean tables replaced by the valid lines of each side."""
     return LINES_CTES + sql[len(CLEAN_CTES):]
 
 
-def _build():
-    from corate.plans import evaluation, item_cf, similarity, user_cf
-    exact_lines = LINES_CTES + "," + similarity.EXACT_PAIRS_CTE
-    return {
-        "user_cf": _from_lines(user_cf.USER_CF_PREDICT_SQL),
-        "item_cf": _from_lines(item_cf.ITEM_CF_PREDICT_SQL),
-        "similar": exact_lines + " SELECT business_id_1, business_id_2, similarity FROM exact",
-        "exact_train": similarity.EXACT_JACCARD_PAIRS_SQL.replace(
-            "SELECT business_id_1, business_id_2, similarity, n_common FROM exact",
-            "SELECT business_id_1, business_id_2, similarity FROM exact"),
-        "label": evaluation.PAIR_PRECISION_RECALL_SQL,
-        "predictions": user_cf.USER_MEAN_PREDICT_SQL.replace(
-            "SELECT t.user_id, t.business_id, t.stars, coalesce", "SELECT t.user_id, t.business_id, coalesce"),
-    }
-
-
-_SQL = _build()
-USER_CF_PREDICTION_JOB_SQL = _SQL["user_cf"]
-ITEM_CF_PREDICTION_JOB_SQL = _SQL["item_cf"]
-SIMILAR_BUSINESSES_JOB_SQL = _SQL["similar"]
-WRITE_SIMILAR_PAIRS_SQL = _SQL["exact_train"]
-LSH_LABEL_VALIDATION_JOB_SQL = _SQL["label"]
-WRITE_PREDICTIONS_SQL = _SQL["predictions"]
-del _SQL
+USER_CF_PREDICTION_JOB_SQL = _from_lines(user_cf.USER_CF_PREDICT_SQL)
+ITEM_CF_PREDICTION_JOB_SQL = _from_lines(item_cf.ITEM_CF_PREDICT_SQL)
+SIMILAR_BUSINESSES_JOB_SQL = LINES_CTES + "," + similarity.EXACT_PAIRS_CTE + (
+    " SELECT business_id_1, business_id_2, similarity FROM exact")
+WRITE_SIMILAR_PAIRS_SQL = similarity.EXACT_JACCARD_PAIRS_SQL.replace(
+    "SELECT business_id_1, business_id_2, similarity, n_common FROM exact",
+    "SELECT business_id_1, business_id_2, similarity FROM exact")
+WRITE_PREDICTIONS_SQL = user_cf.USER_MEAN_PREDICT_SQL.replace(
+    "SELECT t.user_id, t.business_id, t.stars, coalesce", "SELECT t.user_id, t.business_id, coalesce")
