@@ -16,6 +16,12 @@ USER, ITEM, STARS = "user_id", "business_id", "stars"
 KIND_USER, KIND_ITEM = "user", "business"
 
 
+def _range_count(spark) -> int:
+    """Number of ranges: the shuffle partition count, or the default parallelism when that is not a number."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    return int(setting) if str(setting).isdigit() else max(1, spark.sparkContext.defaultParallelism)
+
+
 def global_rank(rows: DataFrame, order_cols: list[str], group_cols: tuple[str, ...] = (), rank_col: str = "idx",
                 start: int = 0, total_col: str | None = None, n_ranges: int | None = None) -> DataFrame:
     """Attach a dense rank (start, start+1, ...) per group in ascending order of unique ``order_cols``.
@@ -29,7 +35,7 @@ def global_rank(rows: DataFrame, order_cols: list[str], group_cols: tuple[str, .
     """
     spark = rows.sparkSession
     groups = list(group_cols)
-    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n_ranges or _range_count(spark)
     ranged = rows.repartitionByRange(n, *groups, *order_cols).withColumn("_range", F.spark_partition_id())
     staged = stage(spark, ranged, "ranked")
     counts = staged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"))
