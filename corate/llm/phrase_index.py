@@ -33,8 +33,8 @@ def words(text: str | Column) -> Column:
 
 
 def _keyed(rows: DataFrame, names: list[str]) -> DataFrame:
-    """id, a key of the text and its words; the pair tells apart rows that share an id but not a text."""
-    return rows.select(F.col(names[0]), F.xxhash64(F.isnull(names[0]), "text").alias(names[1]), words("text").alias("words"))
+    """id, a key of the text and the text; the pair tells apart rows that share an id but not a text."""
+    return rows.select(F.col(names[0]), F.xxhash64(F.isnull(names[0]), "text").alias(names[1]), "text")
 
 
 def _same(a: DataFrame, b: DataFrame, names: list[str]) -> Column:
@@ -44,13 +44,14 @@ def _same(a: DataFrame, b: DataFrame, names: list[str]) -> Column:
 
 def test_items(benchmark: DataFrame) -> DataFrame:
     """The distinct items with words."""
-    return _keyed(benchmark, ITEM).where(F.size("words") > 0).dropDuplicates(ITEM)
+    items = _keyed(benchmark, ITEM).select(*ITEM, words("text").alias("words"))
+    return items.where(F.size("words") > 0).dropDuplicates(ITEM)
 
 
 def build_index(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
     """Postings ``word``, ``doc_id``, ``doc_key``, ``position`` of all occurrences of the items' words."""
     wanted = stage(spark, items.select(F.explode("words").alias("word")).distinct(), "test_words")
-    postings = _keyed(docs, DOC).select(*DOC, F.posexplode("words").alias("position", "word"))
+    postings = _keyed(docs, DOC).select(*DOC, F.posexplode(words("text")).alias("position", "word"))
     return stage(spark, postings.join(wanted, "word", "left_semi"), "postings")
 
 
@@ -70,7 +71,7 @@ def phrase_matches(spark: SparkSession, docs: DataFrame, index: DataFrame, items
     """Exact matches of any ``length`` consecutive words of an item, or of a whole shorter item.
 
     One row per document, item and alignment: ``begins`` lists the document positions at which a matching
-    window begins and ``span`` is its length in words.
+    window begins, ``span`` is its length in words and ``n_words`` the document's.
     """
     rare = stage(spark, _rarest(index, items, length, 2), "rare_words")
     aligned = index.join(rare, "word").groupBy(*DOC, *ITEM, (F.col("position") - F.col("offset")).alias("shift")).agg(
@@ -78,13 +79,16 @@ def phrase_matches(spark: SparkSession, docs: DataFrame, index: DataFrame, items
     parts = items.select(*ITEM, F.col("words").alias("phrase"), F.least(F.size("words"), F.lit(length)).alias("span"))
     likely = aligned.join(parts, _same(aligned, parts, ITEM)).where(F.col("agreeing") >= F.least(F.lit(2), F.col("span")))
     likely = stage(spark, likely.select(*DOC, parts["item_id"], "shift", "phrase", "span"), "alignments")
+    # The documents to read again are few, and their keys alone make a small table to pick them by.
+    wanted = stage(spark, likely.select(*DOC).distinct(), "aligned_documents")
     texts = _keyed(docs, DOC)
+    texts = texts.join(wanted, _same(texts, wanted, DOC), "left_semi").select(*DOC, words("text").alias("words"))
     first = F.greatest(F.lit(0), -F.col("shift"))
     last = F.least(F.size("phrase"), F.size("words") - F.col("shift")) - F.col("span")
     window = lambda of, at: F.slice(of, at + 1, F.col("span"))
     begins = F.filter(F.sequence(first, last), lambda k: window("words", k + F.col("shift")) == window("phrase", k))
     matches = texts.join(likely, _same(texts, likely, DOC)).where(first <= last).select(
-        texts["doc_id"], texts["doc_key"], "item_id", "span",
+        texts["doc_id"], texts["doc_key"], F.size("words").cast("bigint").alias("n_words"), "item_id", "span",
         F.transform(begins, lambda k: k + F.col("shift")).alias("begins"))
     return matches.where(F.size("begins") > 0)
 
@@ -105,33 +109,36 @@ def proximity_matches(index: DataFrame, items: DataFrame, within: int) -> DataFr
 
 
 def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
-    """Per document with a match: ``n_hit`` words inside matching windows and the ``items`` they come from."""
+    """Per document with a match: ``n_words``, ``n_hit`` of them in matching windows, and the ``items`` these come from."""
     items = stage(spark, test_items(benchmark), "test_items")
     matches = stage(spark, phrase_matches(spark, docs, build_index(spark, docs, items), items, length).distinct(), "matches")
     spans = F.flatten(F.transform("begins", lambda k: F.sequence(k, k + F.col("span") - 1)))
     hits = matches.select(*DOC, F.explode(F.array_distinct(spans)).alias("position")).distinct().groupBy(*DOC).agg(
         F.count("*").alias("n_hit"))
-    found = matches.groupBy(*DOC).agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    found = matches.groupBy(*DOC).agg(F.first("n_words").alias("n_words"), F.collect_set(F.col("item_id").cast("string")).alias("items"))
     return stage(spark, hits.join(found, _same(hits, found, DOC)).select(
-        hits["doc_id"], hits["doc_key"], "n_hit", F.array_sort("items").alias("items")), "contamination")
+        hits["doc_id"], hits["doc_key"], "n_words", "n_hit", F.array_sort("items").alias("items")), "contamination")
+
+
+def is_contaminated(min_percent: int) -> Column:
+    """Whether hits make up at least so many hundredths of a document's words."""
+    return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
 
 
 def judge(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, length: int = 13, min_percent: int = 5) -> DataFrame:
-    """Per document its words, hit words, items and whether hits make up at least ``min_percent`` of its words."""
-    found = contamination(spark, docs, benchmark, length)
-    counted = _keyed(docs, DOC).select(*DOC, F.size("words").cast("bigint").alias("n_words"))
-    n_hit = F.coalesce("n_hit", F.lit(0))
+    """Per document its words, hit words, items and whether it is contaminated."""
+    found = contamination(spark, docs, benchmark, length).drop("n_words")
+    counted = _keyed(docs, DOC).select(*DOC, F.size(words("text")).cast("bigint").alias("n_words"))
     return counted.join(found, _same(counted, found, DOC), "left").select(
-        counted["doc_id"], "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"))
+        counted["doc_id"], "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items")).withColumn(
+        "contaminated", is_contaminated(min_percent))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, length: int = 13,
                   min_percent: int = 5) -> DataFrame:
     """The documents that aren't contaminated, with all their columns."""
-    found = contamination(spark, docs, benchmark, length)
-    row = docs.select(F.struct("*").alias("row"), F.col("doc_id"), F.xxhash64(F.isnull("doc_id"), "text").alias("doc_key"),
-                      F.col("text"))
-    joined = row.join(found, _same(row, found, DOC), "left")
-    hit = F.coalesce(F.col("n_hit") * 100 >= min_percent * F.size(words(row["text"])), F.lit(False))
-    return joined.where(~hit).select("row.*")
+    found = contamination(spark, docs, benchmark, length).where(is_contaminated(min_percent))
+    found = stage(spark, found.select(*DOC), "contaminated")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.isnull("doc_id"), "text").alias("doc_key"))
+    return rows.join(found, _same(rows, found, DOC), "left_anti").select("row.*")
