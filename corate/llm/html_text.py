@@ -150,6 +150,8 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     parser = PageParser()
     parser.feed(html)
+    if parser.rawdata.startswith("<!--"):  # a comment that is never closed hides the rest of the page
+        parser.rawdata = ""
     parser.close()
     blocks = parser.blocks
     measure(blocks)

@@ -164,30 +164,50 @@ def _calibrate(margin: np.ndarray, labels: np.ndarray, steps: int = 100) -> tupl
     return float(fit[0]), float(fit[1])
 
 
-def fit_sparse_logistic(rows: Rows, labels: np.ndarray, penalty: float = 1e-3, steps: int = 200) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression with an absolute penalty, by accelerated proximal gradients.
+def _sparse_weights(rows: Rows, labels: np.ndarray, penalty: float, steps: int) -> np.ndarray:
+    """Weights of a logistic regression with an absolute penalty, by accelerated proximal gradients.
 
-    Both classes weigh the same, however many rows they have.  The penalty picks the few telling words but shrinks
-    their weights, so the result is calibrated afterwards.
+    Both classes weigh the same, however many rows they have.  A feature's value is how much likelier one class is to
+    have it than the other, on a logarithmic scale, so that telling words need few examples.
     """
     used, column = np.unique(rows.features, return_inverse=True)
     weight = ahead = np.zeros(len(used))
     intercept, pace = 0.0, 1.0
     importance = np.where(labels > 0, 0.5 / max(1.0, labels.sum()), 0.5 / max(1.0, (1 - labels).sum()))
+    rates = [np.bincount(column, (labels == kind)[rows.owner], minlength=len(used)) for kind in (0, 1)]
+    rates = [(rate + 0.5) / ((labels == kind).sum() + 1) for kind, rate in enumerate(rates)]
+    value = np.abs(np.log(rates[1] / rates[0]))
     # Common words would dictate the step for all; each weight's own step follows how often its feature occurs.
-    share = np.bincount(column, importance[rows.owner], minlength=len(used))
-    rate = 1.0 / (0.25 * np.sqrt(share) * max(1.0, np.bincount(rows.owner, np.sqrt(share)[column]).max(initial=1.0)))
+    share = np.sqrt(np.bincount(column, importance[rows.owner], minlength=len(used))) * value
+    pace_of = 4.0 / (np.maximum(share, 1e-9) * max(1.0, np.bincount(rows.owner, share[column]).max(initial=1.0)))
     for _ in range(steps):
-        error = (1 / (1 + np.exp(-np.clip(rows.sums(ahead[column]) + intercept, -30, 30))) - labels) * importance
-        moved = ahead - rate * np.bincount(column, error[rows.owner], minlength=len(used))
-        new = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
+        margin = rows.sums((ahead * value)[column]) + intercept
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) * importance
+        moved = ahead - pace_of * np.bincount(column, error[rows.owner], minlength=len(used)) * value
+        new = np.sign(moved) * np.maximum(np.abs(moved) - pace_of * penalty, 0)
         faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
         ahead, weight, pace = new + (pace - 1) / faster * (new - weight), new, faster
         intercept -= float(error.sum())
-    slope, intercept = _calibrate(rows.sums(weight[column]), labels)
-    weights = np.zeros(BUCKETS, dtype=np.float32)
-    weights[used] = slope * weight
-    return weights, intercept
+    weight = weight * value
+    weights = np.zeros(BUCKETS)
+    weights[used] = weight
+    return weights
+
+
+def fit_sparse_logistic(rows: Rows, labels: np.ndarray, penalty: float = 1e-2, steps: int = 100,
+                        folds: int = 4) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a sparse logistic regression.
+
+    The penalty picks the few telling words but shrinks their weights.  The scale is set by what models of the other
+    folds say about each row, since rows that a model has learned from look clearer to it than new ones.
+    """
+    margin, number = np.zeros(rows.count), np.arange(rows.count)
+    for fold in range(folds):
+        own, rest = np.flatnonzero(number % folds == fold), np.flatnonzero(number % folds != fold)
+        mine = rows.some(own)
+        margin[own] = mine.sums(_sparse_weights(rows.some(rest), labels[rest], penalty, steps)[mine.features])
+    slope, intercept = _calibrate(margin, labels)
+    return (slope * _sparse_weights(rows, labels, penalty, steps)).astype(np.float32), intercept
 
 
 @dataclass
@@ -202,7 +222,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(rows.sums(self.weights[rows.features]) + self.intercept, -30, 30)))
 
 
-def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000,
+def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, rows_per_class: int = 2500,
                  min_texts: int = 3) -> ToxicityModel:
     """Fits both models on at most ``rows_per_class`` labelled documents of either kind.
 
