@@ -50,7 +50,7 @@ def ordered_pair(a: str | Column, b: str | Column) -> tuple[Column, Column]:
 # Relative tolerance below which a variance or covariance counts as exactly zero.
 PEARSON_EPS = 1e-12
 # Decimal places of a similarity used for ordering, so that equal weights tie exactly.
-RANK_DECIMALS = 9
+RANK_DECIMALS = 12
 
 
 def pearson_from_sums(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column, syy: Column,

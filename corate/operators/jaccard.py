@@ -28,8 +28,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.operators.matrix import item_sizes
+from corate.session import stage
 
 USER, ITEM = "user_id", "business_id"
+# Relative margin by which filters before the exact test are looser than the threshold.
+ROUNDING = 1e-9
 
 
 def with_sizes(pairs: DataFrame, clean: DataFrame) -> DataFrame:
@@ -40,9 +43,9 @@ def with_sizes(pairs: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def size_ratio_filter(sized_pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Keep pairs whose smaller set is at least ``threshold`` times the larger."""
+    """Keep pairs whose smaller set is at least ``threshold`` times the larger, within rounding."""
     return sized_pairs.where(
-        F.least("n_1", "n_2") >= F.lit(threshold) * F.greatest("n_1", "n_2"))
+        F.least("n_1", "n_2") >= F.lit(threshold * (1 - ROUNDING)) * F.greatest("n_1", "n_2"))
 
 
 def pair_corating_rows(sized_pairs: DataFrame, clean: DataFrame, keep_stars: bool = False) -> DataFrame:
@@ -83,10 +86,11 @@ def verify_candidates(pairs: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def prefix_length(n, threshold: float):
-    """p = n - ceil(t n) + 1 for a Spark column or a Python int."""
+    """p = n - ceil(t n) + 1 for a Spark column or a Python int; never shorter for rounding."""
+    least = threshold * (1 - ROUNDING)
     if isinstance(n, int):
-        return n - math.ceil(threshold * n - 1e-12) + 1
-    return n - F.ceil(n * F.lit(threshold) - F.lit(1e-12)) + 1
+        return n - math.ceil(least * n) + 1
+    return n - F.ceil(n * F.lit(least)) + 1
 
 
 def prefix_tokens(clean: DataFrame, threshold: float) -> DataFrame:
@@ -101,6 +105,7 @@ def prefix_tokens(clean: DataFrame, threshold: float) -> DataFrame:
         F.sum("_k").over(Window.partitionBy(ITEM)).alias("_n"))
     cut = hist.where(F.col("_upto") >= prefix_length(F.col("_n"), threshold)).groupBy(ITEM).agg(
         F.min("_freq").alias("_cut"))
+    cut = stage(clean.sparkSession, cut, "prefix_cuts")  # a written side lets the join split a hot business
     return rated.join(cut, ITEM).where(F.col("_freq") <= F.col("_cut")).select(USER, ITEM)
 
 

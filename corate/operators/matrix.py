@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.session import stage
+
 USER, ITEM, STARS = "user_id", "business_id", "stars"
 
 
@@ -61,6 +63,6 @@ def approx_matrix_dimensions(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
 def iuf_weighting(clean: DataFrame) -> DataFrame:
     """stars * ln(m / n_b): m users of the matrix, n_b raters of the business."""
     m = clean.agg(F.count_distinct(USER).alias("_m"))
-    sizes = item_sizes(clean)
+    sizes = stage(clean.sparkSession, item_sizes(clean), "item_sizes")  # a written side lets the join split a hot business
     return (attach_scalars(clean.join(sizes, ITEM), m)
             .select(USER, ITEM, STARS, (F.col(STARS) * F.log(F.col("_m") / F.col("n_users"))).alias("weighted")))

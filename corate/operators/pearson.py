@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.columns import pearson_from_sums
 from corate.operators.jaccard import pair_corating_rows, with_sizes
+from corate.session import stage
 
 USER, ITEM, STARS = "user_id", "business_id", "stars"
 
@@ -23,6 +24,7 @@ def _at_least(clean: DataFrame, key: str, floor: int) -> DataFrame:
     if floor <= 1:
         return clean
     keep = clean.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= floor).select(key)
+    keep = stage(clean.sparkSession, keep, "over_floor")  # a written side lets the join split a hot key
     return clean.join(keep, key, "left_semi")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corate.functions.columns import pearson_from_sums, rank_key
 from corate.operators.jaccard import pair_corating_rows, with_sizes
 from corate.operators.matrix import user_means
+from corate.session import stage
 
 USER, ITEM, STARS = "user_id", "business_id", "stars"
 DEFAULT_RATING = 3.5
@@ -33,7 +34,9 @@ def neighbor_ratings(test_pairs: DataFrame, edges: DataFrame, clean: DataFrame,
     it expands by the raters of i and probes the edge (u, v), which is cheaper
     when edges are dense.
     """
-    means = user_means(clean).select(F.col(USER).alias("neighbor_id"), F.col("mean_stars").alias("neighbor_mean"))
+    # A written side lets the join split a neighbour with very many ratings.
+    means = stage(clean.sparkSession, user_means(clean), "user_means").select(
+        F.col(USER).alias("neighbor_id"), F.col("mean_stars").alias("neighbor_mean"))
     rated = clean.select(F.col(USER).alias("neighbor_id"), ITEM, F.col(STARS).alias("neighbor_stars"))
     pairs = test_pairs.select(USER, ITEM)
     if via_item:
@@ -138,7 +141,7 @@ def item_ungated_predict(test: DataFrame, clean: DataFrame, item_weights: DataFr
     pairs over the overlap floor; co-rated pairs under it weigh 0.  A
     zero total weight gives ``default``.
     """
-    stats = user_means(clean)
+    stats = stage(clean.sparkSession, user_means(clean), "user_means")
     rated = clean.select(USER, F.col(ITEM).alias("neighbor_id"), F.col(STARS).alias("_r"))
     expanded = test.select(USER, ITEM).join(rated, USER)
     corated = corated_among(expanded.where(F.col(ITEM) != F.col("neighbor_id")), clean).withColumn("_co", F.lit(True))

@@ -11,6 +11,7 @@ from corate.plans import factorization, item_cf, user_cf
 from corate.plans.inputs import CLEAN_CTES, clean_cte, clean_holdout, clean_train, holdout_rows, twin_labels
 from corate.plans.similarity import EXACT_PAIRS_CTE
 from corate.plans.user_cf import pearson_sql
+from corate.session import stage
 
 THRESHOLD = 0.5
 
@@ -57,8 +58,9 @@ def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out pairs whose user, business or both are missing from training."""
     test = clean_holdout(spark, tables_dir)
     train = clean_train(spark, tables_dir)
-    users = train.select("user_id").distinct().withColumn("_u", F.lit(True))
-    items = train.select("business_id").distinct().withColumn("_b", F.lit(True))
+    # Written sides let the joins split a hot user or business.
+    users = stage(spark, train.select("user_id").distinct(), "users").withColumn("_u", F.lit(True))
+    items = stage(spark, train.select("business_id").distinct(), "businesses").withColumn("_b", F.lit(True))
     t = test.join(users, "user_id", "left").join(items, "business_id", "left")
     cu, cb = F.col("_u").isNull(), F.col("_b").isNull()
     return t.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(cu).cast("long").alias("n_cold_user"),

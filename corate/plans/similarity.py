@@ -63,9 +63,13 @@ def jaccard_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Candidates whose exact Jaccard reaches 0.5, inclusive."""
-    clean, _, cands = _fixed_candidates(spark, tables_dir)
-    return jaccard.similar_pairs(cands, clean, THRESHOLD).select(*PAIR_KEY, "similarity")
+    """Candidates whose exact Jaccard reaches 0.5, inclusive.
+
+    Similar pairs are few and candidates many, so the exact pairs are found first and tested for an equal band.
+    """
+    clean, sigs = _fixed_signatures(spark, tables_dir)
+    similar = jaccard.exact_jaccard_pairs(clean, THRESHOLD)
+    return minhash.with_equal_band(similar, sigs, 10, 2).select(*PAIR_KEY, "similarity")
 
 
 def signature_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,3 +214,18 @@ def test_dense_index_with_shared_prefixes_over_several_ranges(spark):
     got = {r.id: r.idx for r in global_rank(df, ["id"], n_ranges=4).collect()}
     expected = sorted(ids, key=lambda s: s.encode("utf-8"))
     assert got == {i: k for k, i in enumerate(expected)}
+
+
+def test_pair_exactly_at_a_threshold_that_rounds_up(spark):
+    # 0.55 * 100 is a little over 55 in binary; sizes 55 and 100 with 55 common raters have Jaccard 0.55.
+    rows = [(f"u{k:03d}", "large", 3.0) for k in range(100)] + [(f"u{k:03d}", "small", 3.0) for k in range(55)]
+    clean = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    from corate.operators.jaccard import exact_jaccard_pairs
+    assert [r.similarity for r in exact_jaccard_pairs(clean, 0.55).collect()] == [0.55]
+
+
+def test_neighbours_with_nearly_equal_weights_rank_by_weight(spark):
+    rows = spark.createDataFrame([("u", "i", "a", 0.5), ("u", "i", "b", 0.5 + 1e-10)],
+                                 "user_id string, business_id string, neighbor_id string, similarity double")
+    first = predict.rank_neighbors(rows, 1, strongest=True).collect()
+    assert [r.neighbor_id for r in first] == ["b"]

@@ -62,7 +62,7 @@ def test_similar_pairs_file_round_trip_header_and_order(spark, tables_dir):
     parts = sorted(glob.glob(os.path.join(out, "similar_pairs", "part-*")))
     text = [line for p in parts for line in open(p, encoding="utf-8").read().splitlines()]
     headers = [t for t in text if t.startswith("business_id_1")]
-    assert set(headers) == {"business_id_1, business_id_2, similarity"}
+    assert headers == text[:1] == ["business_id_1, business_id_2, similarity"]
     data = [t.split(",") for t in text if not t.startswith("business_id_1")]
     assert all(len(d) == 3 for d in data)
     firsts = [d[0] for d in data]
@@ -134,3 +134,16 @@ def test_feed_job_writes_under_checkpoint_root(spark, small_dir):
     out = feed_jobs.apply_rating_feed(spark, small_dir, state_dir=state_dir)
     assert out.count() > 0
     assert os.path.isdir(os.path.join(state_dir, "checkpoint"))
+
+
+def test_one_header_over_several_part_files(spark):
+    out = _fresh("parts")
+    rows = [(f"b{k:03d}", f"c{k}", k / 200) for k in range(200)]
+    df = spark.createDataFrame(rows, "business_id_1 string, business_id_2 string, similarity double").repartition(4)
+    for name, keys in (("plain", ()), ("sorted", ("business_id_1",))):
+        writers.write_csv(df, f"{out}/{name}", writers.PAIRS_HEADER, sort_by=keys)
+        parts = sorted(glob.glob(os.path.join(out, name, "part-*")))
+        lines = [line for p in parts for line in open(p, encoding="utf-8").read().splitlines()]
+        assert len(lines) == 201 and lines[0] == "business_id_1, business_id_2, similarity"
+        assert sorted(tuple(r) for r in writers.read_pairs_csv(spark, f"{out}/{name}").collect()) == rows
+    assert lines[1:] == sorted(lines[1:])
