@@ -29,6 +29,7 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 LOOKALIKE_COST, DROP_COST, REPEAT_COST = 1.0, 5.0, 0.5
 CONTEXT = 4
 BUCKETS = 1 << 18
+SCORED_AT_ONCE = 500
 # Lengths in bytes of the word beginnings that count besides the whole word.
 BEGINNINGS = (4, 5)
 PLAIN_WORD = r"^[\p{L}]{2,}$"
@@ -124,8 +125,9 @@ def _spaced(texts: Texts, owner: np.ndarray, first: np.ndarray, last: np.ndarray
 
 def features(column: pa.Array, model: CharacterModel) -> Rows:
     """Hashed restored words and their beginnings, each once per text."""
-    parts, done = [np.zeros(0, dtype=np.int64)], 0
+    found, done = [np.zeros(0, dtype=np.int64)], 0
     for part in Texts.of(column).slices():
+        parts = [np.zeros(0, dtype=np.int64)]
         part = part.lowered()
         starts, ends = part.pieces(SPACE)
         owner = part.owner(starts)
@@ -146,8 +148,9 @@ def features(column: pa.Array, model: CharacterModel) -> Rows:
             for kind, end in enumerate([b, *(np.minimum(b, a + n) for n in BEGINNINGS)]):
                 bucket = (texts.hashes(a, end) >> np.uint64(48)).astype(np.int64) * 4 + kind
                 parts.append((own + done) * BUCKETS + bucket)
+        found.append(np.unique(np.concatenate(parts)))
         done += len(part)
-    owner, bucket = np.divmod(np.unique(np.concatenate(parts)), BUCKETS)
+    owner, bucket = np.divmod(np.concatenate(found), BUCKETS)
     return Rows(bucket, np.ones(len(bucket)), owner, len(column))
 
 
@@ -217,9 +220,12 @@ class ToxicityModel:
     intercept: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """Between 0 and 1, higher for toxic texts."""
-        rows = features(texts, self.characters)
-        return 1 / (1 + np.exp(-np.clip(rows.sums(self.weights[rows.features]) + self.intercept, -30, 30)))
+        """Between 0 and 1, higher for toxic texts; some hundred texts' features are held at a time."""
+        margins = [np.zeros(0)]
+        for first in range(0, len(texts), SCORED_AT_ONCE):
+            rows = features(texts.slice(first, SCORED_AT_ONCE), self.characters)
+            margins.append(rows.sums(self.weights[rows.features]))
+        return 1 / (1 + np.exp(-np.clip(np.concatenate(margins) + self.intercept, -30, 30)))
 
 
 def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, rows_per_class: int = 2500,
