@@ -12,6 +12,7 @@ their text's hash.  Other columns are ignored.
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -29,25 +30,18 @@ from corate.session import stage
 END_ID = 0
 BLOCK_IDS = 1 << 20
 SEGMENT_IDS = 4 << 20
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 200_000
 BLOCK = ("doc_ids: array<bigint>, lengths: array<bigint>, ids_crc32: bigint, count: bigint, words: binary, "
          "states: binary, positions: binary, lanes: int")
 SCHEMA = f"part int, segment int, n_ids bigint, symbols binary, frequencies binary, blocks array<struct<{BLOCK}>>"
 
 
-def _characters(*categories: str) -> str:
-    """All characters of these Unicode categories as ranges of a regular expression's character class."""
-    codes = np.array([k for k in range(0x110000) if unicodedata.category(chr(k)) in categories])
-    starts, ends = codes[np.diff(codes, prepend=-2) > 1], codes[np.diff(codes, append=0x110001) > 1]
-    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends))
-
-
 class TextEncoder:
     """Encodes texts with a tokenizer file; a byte-level tokenizer's pieces are remembered between texts.
 
     A byte-level tokenizer encodes each piece that its split pattern finds on its own, so ids are looked up by piece
-    and only new pieces are tokenized.  Texts with an added token's string or a character of unknown kind are encoded
-    whole, and so is everything with other tokenizers.
+    and only new pieces are tokenized.  Texts with an added token's string or a rare kind of character are encoded whole,
+    and so is everything with other tokenizers.
     """
 
     def __init__(self, path: str) -> None:
@@ -58,31 +52,47 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.by_piece = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and self.tokenizer.normalizer is None
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # The split pattern of byte-level tokenizers, in the terms of the re module: letters are word characters
-        # that are neither numbers nor the underscore, and white space is Unicode's White_Space property.
-        other = _characters("Nl", "No")
+        # that are neither digits nor the underscore, and white space is Unicode's White_Space property.
         space = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-        letter, number = f"[^\\W\\d_{other}]", f"[\\d{other}]"
-        rest = f"(?:[^\\w{space}]|_)"
-        self.pieces = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{rest}+|[{space}]+(?![^{space}])|[{space}]+")
-        # Characters that this Python's Unicode tables don't know yet may be letters to the tokenizer.
-        self.unsure = re.compile("|".join([f"[{_characters('Cn')}]", *map(re.escape, added)]))
+        self.pieces = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[^\\W\\d_]+| ?\\d+| ?(?:[^\\w{space}]|_)+|[{space}]+(?![^{space}])|[{space}]+")
+        self.common: set[str] = set()
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
+
+    def _in_pieces(self, text: str) -> bool:
+        """Whether the split pattern is sure to cut this text as the tokenizer does.
+
+        It takes numerals other than digits for letters, and characters that this Python's Unicode tables don't know
+        yet may be letters to the tokenizer.
+        """
+        if any(token in text for token in self.added):
+            return False
+        new = set() if text.isascii() else set(text) - self.common
+        self.common.update(c for c in new if unicodedata.category(c) not in ("Nl", "No", "Cn"))
+        return new <= self.common
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remembers the ids of new pieces, tokenized together: a line break between two is always a piece of its own."""
+        blank = [p for p in pieces if p.isspace()]
+        rest = [p for p in pieces if not p.isspace()]
+        line_break, joined = self._whole(["\n", "\n".join(rest)])
+        cuts = 4 * np.flatnonzero(np.frombuffer(joined, "<u4") == np.frombuffer(line_break, "<u4"))
+        self.known.update(zip(blank, self._whole(blank)))
+        self.known.update((p, joined[a:b]) for p, a, b in zip(rest, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(joined)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         if not self.by_piece:
             return self._whole(texts)
-        split = [None if self.unsure.search(t) else self.pieces.findall(t) for t in texts]
+        split = [self.pieces.findall(t) if self._in_pieces(t) else None for t in texts]
         if len(self.known) > CACHED_PIECES:
             self.known = {}
-        new = list(set().union(*(p for p in split if p)) - self.known.keys())
-        self.known.update(zip(new, self._whole(new)))
+        self._learn(list(set().union(*(p for p in split if p)) - self.known.keys()))
         known = self.known.__getitem__
         return [self._whole([t])[0] if p is None else b"".join(map(known, p)) for t, p in zip(texts, split)]
 
