@@ -30,7 +30,7 @@ from corate.session import stage
 END_ID = 0
 BLOCK_IDS = 1 << 20
 SEGMENT_IDS = 4 << 20
-CACHED_PIECES = 200_000
+CACHED_PIECES = 400_000
 BLOCK = ("doc_ids: array<bigint>, lengths: array<bigint>, ids_crc32: bigint, count: bigint, words: binary, "
          "states: binary, positions: binary, lanes: int")
 SCHEMA = f"part int, segment int, n_ids bigint, symbols binary, frequencies binary, blocks array<struct<{BLOCK}>>"
@@ -56,7 +56,7 @@ class TextEncoder:
         # The split pattern of byte-level tokenizers, in the terms of the re module: letters are word characters
         # that are neither digits nor the underscore, and white space is Unicode's White_Space property.
         space = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-        self.pieces = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[^\\W\\d_]+| ?\\d+| ?(?:[^\\w{space}]|_)+|[{space}]+(?![^{space}])|[{space}]+")
+        self.pieces = re.compile(f" ?[^\\W\\d_]++| ?\\d++|'s|'t|'re|'ve|'m|'ll|'d| ?(?:[^\\w{space}]|_)+|[{space}]+(?![^{space}])|[{space}]+")
         self.common: set[str] = set()
         self.known: dict[str, bytes] = {}
 
