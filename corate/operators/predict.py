@@ -106,15 +106,18 @@ def item_cf_predict(test: DataFrame, clean: DataFrame, item_edges: DataFrame,
     return out.select(USER, ITEM, STARS, pred.alias("prediction"))
 
 
-def item_knn_predict(test: DataFrame, clean: DataFrame, item_edges: DataFrame,
-                     default: float = DEFAULT_RATING) -> DataFrame:
-    """sum w r(u, j) / sum |w| over businesses j that u rated with a stored weight w(i, j); mean(u) if none."""
+def item_knn_predict(test: DataFrame, clean: DataFrame, item_edges: DataFrame, k: int | None = None,
+                     strongest: bool = False, default: float = DEFAULT_RATING) -> DataFrame:
+    """sum w r(u, j) / sum |w| over businesses j that u rated with a stored weight w(i, j); mean(u) if none.
+
+    ``k`` keeps only the k weakest (or strongest) of these businesses; by default all of them count.
+    """
     means = user_means(clean).select(USER, "mean_stars")
-    edges = item_edges.select(ITEM, F.col("neighbor_id").alias("_j"), F.col("similarity").alias("_w"))
-    rated = clean.select(USER, F.col(ITEM).alias("_j"), F.col(STARS).alias("_r"))
-    agg = (test.select(USER, ITEM).join(edges, ITEM).join(rated, [USER, "_j"])
-           .groupBy(USER, ITEM).agg(F.sum(F.col("_w") * F.col("_r")).alias("_num"),
-                                    F.sum(F.abs("_w")).alias("_den")))
+    rated = clean.select(USER, F.col(ITEM).alias("neighbor_id"), F.col(STARS).alias("_r"))
+    rows = test.select(USER, ITEM).join(item_edges, ITEM).join(rated, [USER, "neighbor_id"])
+    chosen = rows if k is None else rank_neighbors(rows, k, strongest)
+    agg = chosen.groupBy(USER, ITEM).agg(F.sum(F.col("similarity") * F.col("_r")).alias("_num"),
+                                         F.sum(F.abs("similarity")).alias("_den"))
     out = test.join(means, USER, "left").join(agg, [USER, ITEM], "left")
     pred = (F.when(F.col("mean_stars").isNull(), F.lit(default))
             .when(F.col("_den").isNull() | (F.col("_den") == 0), F.col("mean_stars"))

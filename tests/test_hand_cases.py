@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from corate.functions.hashing import triple_hash
 from corate.operators import cleaning, evaluate, jaccard, matrix, minhash, pearson, predict
 from corate.operators.ids import dense_index, global_rank
+from corate.plans import item_cf
 
 RATING_SCHEMA = "user_id string, business_id string, stars double"
 
@@ -131,6 +132,29 @@ def test_item_cf_with_one_weight_and_with_none(spark):
     assert _pred(predict.item_knn_predict(test, clean, none), "a", "i4") == pytest.approx(3.0)
 
 
+def test_item_knn_keeps_the_weakest_or_strongest_neighbours(spark):
+    clean = spark.createDataFrame([("u", "a", 1.0), ("u", "b", 3.0), ("u", "c", 5.0)], "user_id string, business_id string, stars double")
+    edges = spark.createDataFrame([("i", "a", 0.2), ("i", "b", 0.2), ("i", "c", 0.6), ("i", "d", 0.1)],
+                                  "business_id string, neighbor_id string, similarity double")
+    test = _test_pairs(spark, [("u", "i")])
+    predicted = lambda **options: _pred(predict.item_knn_predict(test, clean, edges, **options), "u", "i")
+    assert predicted(k=1) == pytest.approx(1.0)  # a and b tie, the smaller id stays; d is not rated
+    assert predicted(k=2) == pytest.approx(2.0)
+    assert predicted(k=1, strongest=True) == pytest.approx(5.0)
+    assert predicted() == pytest.approx(3.8)
+
+
+def test_ungated_item_knn_leaves_out_negative_neighbours(spark, tmp_path):
+    raters = [(f"r{n}", item, stars) for n in range(500) for level in [1.0 + n % 5]
+              for item, stars in (("a", level), ("like", level), ("unlike", 6 - level))]
+    columns = "user_id string, business_id string, stars double"
+    rated = raters + [("u", "like", 2.0), ("u", "unlike", 5.0), ("v", "unlike", 4.0)]
+    spark.createDataFrame(rated, columns).write.parquet(str(tmp_path / "train_ratings.parquet"))
+    spark.createDataFrame([(x, "a", 3.0) for x in "uvw"], columns).write.parquet(str(tmp_path / "holdout_ratings.parquet"))
+    got = {r.user_id: r.prediction for r in item_cf.item_knn_ungated_predict(spark, str(tmp_path)).collect()}
+    assert got == {"u": pytest.approx(2.0), "v": pytest.approx(4.0), "w": 3.5}
+
+
 def test_item_cf_direct_form_matches_sparse_form(spark):
     clean = _ratings_frame(spark)
     test = _test_pairs(spark, [(u, i) for u in "abcde" for i in ("i1", "i2", "i3", "i4")])
