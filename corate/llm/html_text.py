@@ -3,8 +3,9 @@
 A page is parsed into its block elements.  Each block's density is its characters per tag, lowered where the
 characters or tags belong to links, and the block whose children's densities add up highest holds the main text.
 The lowest density on the path from that block up to the body is the threshold that neighbouring blocks must
-reach to belong to the text too, as when an article is split by an inset.  Where the page marks up an ``article`` or
-``main`` element, the choice is held to it.  Elements that never hold main text (menus, page headers and footers,
+reach to belong to the text too, as when an article is split by an inset.  Where the page marks up ``article`` or
+``main`` elements, the search is held to these, and what lies beside the block there belongs to the text unless it is
+both below the threshold and rich in links: a short title or a second half is text, a list of teasers is not.  Elements that never hold main text (menus, page headers and footers,
 sidebars, notices, adverts, forms, scripts, styles, reader comments) are left out by tag, role or class beforehand.
 
 White space in a block becomes one space and blocks are joined by line feeds.  Null and empty pages, and pages
@@ -37,6 +38,9 @@ CLOSES = {
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
 NAME = re.compile(r"[a-z]+")
+MARKED = ("article", "main")
+# Text beside the main block is rich in links if they hold more than one in so many of its characters.
+LINK_SHARE = 5
 
 
 class Block:
@@ -146,6 +150,29 @@ def _path(blocks: list[Block], at: int) -> list[int]:
     return path
 
 
+def _chosen(blocks: list[Block]) -> list[bool]:
+    """Whether the text directly in each block belongs to the main text."""
+    loose = [0 < b.chars >= LINK_SHARE * b.link_chars for b in blocks]
+    measure(blocks)
+    bounded = [False] * len(blocks)
+    for k, block in enumerate(blocks):
+        bounded[k] = block.tag in MARKED and block.chars > 0 or block.parent >= 0 and bounded[block.parent]
+    marked = any(bounded)
+    best = max((k for k in range(len(blocks)) if bounded[k] or not marked), key=lambda k: (blocks[k].total, -k))
+    above = set(_path(blocks, best)) - {best}
+    threshold = min(blocks[k].density for k in above | {best})
+    chosen = [False] * len(blocks)
+    for k, block in enumerate(blocks):
+        if k in above:
+            chosen[k] = bounded[k] and loose[k]
+        elif k == best or block.parent not in above and chosen[block.parent]:
+            chosen[k] = True
+        elif block.chars and (bounded[k] or not marked) and (block.parent in above or block.tag in MARKED):
+            chosen[k] = block.density >= threshold or marked and (
+                block.tag == "h1" or block.chars >= LINK_SHARE * block.link_chars)
+    return chosen
+
+
 def main_text(html: str) -> str:
     """The main text of one page."""
     parser = PageParser()
@@ -154,19 +181,7 @@ def main_text(html: str) -> str:
         parser.rawdata = ""
     parser.close()
     blocks = parser.blocks
-    measure(blocks)
-    marked = [k for k, b in enumerate(blocks) if b.tag in ("article", "main") and b.chars]
-    if marked:
-        chosen = {max(marked, key=lambda k: (blocks[k].total, -k))}
-    else:
-        best = max(range(len(blocks)), key=lambda k: (blocks[k].total, -k))
-        path = _path(blocks, best)
-        threshold = min(blocks[k].density for k in path)
-        chosen = {best} | {k for k, b in enumerate(blocks) if b.parent in path[1:] and k not in path
-                           and b.chars and b.density >= threshold}
-    inside = [False] * len(blocks)
-    for k, block in enumerate(blocks):
-        inside[k] = k in chosen or block.parent >= 0 and inside[block.parent]
+    inside = _chosen(blocks)
     lines = (" ".join("".join(parts).split()) for k, parts in parser.texts if inside[k])
     return "\n".join(line for line in lines if line)
 

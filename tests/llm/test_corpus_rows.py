@@ -206,6 +206,17 @@ def test_main_text():
     assert [main_text(x) for x in ("", "<p></p>", "plain", "<p>a<!-- b")] == ["", "", "plain", "a"]
 
 
+def test_main_text_beside_the_densest_article():
+    first, second = ("<p>" + "A long sentence of the story that goes on. " * n + "</p>" for n in (9, 5))
+    links = "<ul>" + "<li><a href=x>Another story to read</a></li>" * 4 + "</ul>"
+    page = f"<body><main><h1>Title</h1><article>{first * 4}</article>{links}<article>{second * 2}<p>The end.</p></article></main>Imprint"
+    lines = main_text(page).split("\n")
+    assert lines[0] == "Title" and lines[-1] == "The end." and len(lines) == 8
+    wrapped = f"<main>By a writer<div>{first * 3}</div>{links}<div>Last words.</div></main>"
+    lines = main_text(wrapped).split("\n")
+    assert lines[0] == "By a writer" and lines[-1] == "Last words." and len(lines) == 5
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
