@@ -217,6 +217,20 @@ def test_main_text_beside_the_densest_article():
     assert lines[0] == "By a writer" and lines[-1] == "Last words." and len(lines) == 5
 
 
+def test_names_do_not_hide_the_text():
+    story = "<p>" + "A long sentence of the story that goes on. " * 9 + "</p>"
+    article = f"""<article>{story}<h2 id="related-work">Related work</h2>{story}<section id="social-history"><h3>Past</h3>{story}
+    </section><section id="cookies">{story}</section><div class="social-links">Tell others</div></article>"""
+    teaser = '<div class="related"><article><p>Teaser of another story</p></article></div>'
+    for holder in ("layout has-sidebar", "sidebar", "page-banner"):
+        lines = main_text(f'<div class="{holder}">{article}</div>{teaser}').split("\n")
+        assert len(lines) == 6 and lines[1] == "Related work" and lines[3] == "Past"
+    nested = f'<div class="sidebar"><div class="banner">{article}</div></div>'
+    assert len(main_text(nested).split("\n")) == 6
+    comments = f'<div id="comments">{"<article><p>A reader says so.</p></article>" * 50}</div>'
+    assert main_text(f"<div>{story * 3}</div>{comments}").count("\n") == 2
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
