@@ -3,7 +3,8 @@
 Abuse is written to slip past word lists: letters become digits and signs, are drawn out or set apart.  A disguised
 word is read as the output of a noisy channel: every character stands for itself, for a letter it resembles, for a
 drawn-out letter or for nothing, and Viterbi decoding picks the likeliest path through this lattice under a
-character language model of the corpus's own words.  The restored words are then scored by a sparse logistic
+character language model of the corpus's own words.  Letters set apart by spaces are read as one stretch in which every
+space may be a word's end or nothing.  The restored words are then scored by a sparse logistic
 regression on hashed words and word beginnings.  Undisguised words have one path only and pass as they are.
 
 Only the text is used for a score.  A null or empty text has no words and gets the score of the intercept.
@@ -32,7 +33,7 @@ BUCKETS = 1 << 18
 SCORED_AT_ONCE = 500
 # Lengths in bytes of the word beginnings that count besides the whole word.
 BEGINNINGS = (4, 5)
-PLAIN_WORD = r"^[\p{L}]{2,}$"
+PLAIN_WORD = r"^[\p{L}]+$"
 
 EDGE = np.zeros(256, dtype=bool)
 EDGE[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
@@ -54,7 +55,7 @@ class CharacterModel:
         counts: dict[str, int] = defaultdict(int)
         for word in words:
             padded = f" {word} "
-            for end in range(1, len(padded) + 1):
+            for end in range(2, len(padded) + 1):
                 for start in range(max(0, end - CONTEXT - 1), end + 1):
                     counts[padded[start:end]] += 1
         return cls(dict(counts))
@@ -69,23 +70,35 @@ class CharacterModel:
         return extra - float(np.log((self.counts.get(letter, 0) + 0.5) / (self.counts.get("", 0) + 50)))
 
     def restore(self, word: str) -> str:
-        """The likeliest plain word behind a disguised one."""
+        """The likeliest plain word behind a disguised one, or words where it has spaces, which may end a word or not."""
         if word in self.restored:
             return self.restored[word]
-        paths = {" ": (0.0, "")}  # by the last letters: the cost so far and the word read so far
-        for k, sign in enumerate(word):
-            step: dict[str, tuple[float, str]] = {}
-            letters = [(sign, 0.0)] if sign.isalpha() else [(c, LOOKALIKE_COST) for c in LOOKALIKES.get(sign, "")]
-            skip = REPEAT_COST if k and sign == word[k - 1] else DROP_COST if not sign.isalpha() else None
+        # By the last letters: the cost so far and what was read so far, as the last letter and what was read before it.
+        paths: dict[str, tuple[float, tuple | None]] = {" ": (0.0, None)}
+        before = ""
+        for sign in word:
+            step: dict[str, tuple[float, tuple | None]] = {}
+            if sign == " ":
+                letters, skip = [(" ", 0.0)], 0.0
+            else:
+                letters = [(sign, 0.0)] if sign.isalpha() else [(c, LOOKALIKE_COST) for c in LOOKALIKES.get(sign, "")]
+                skip = REPEAT_COST if sign == before else DROP_COST if not sign.isalpha() else None
+                before = sign
             for context, (cost, read) in paths.items():
                 options = [(context, cost + skip, read)] if skip is not None else []
-                options += [((context + c)[-CONTEXT:], cost + more + self.cost(context, c), read + c) for c, more in letters]
+                options += [(" " if c == " " else (context + c)[-CONTEXT:], cost + more + self.cost(context, c), (c, read))
+                            for c, more in letters]
                 for last, total, text in options:
                     if last not in step or total < step[last][0]:
                         step[last] = (total, text)
             paths = step
-        best = min((cost + self.cost(context, " "), read) for context, (cost, read) in paths.items())[1]
-        if len(self.restored) < 200_000:
+        read = min(((cost + self.cost(context, " "), read) for context, (cost, read) in paths.items()), key=lambda x: x[0])[1]
+        found = []
+        while read:
+            letter, read = read
+            found.append(letter)
+        best = "".join(reversed(found))
+        if len(self.restored) < 200_000 and len(word) <= 64:
             self.restored[word] = best
         return best
 
@@ -115,12 +128,15 @@ def _disguised(texts: Texts, starts: np.ndarray, ends: np.ndarray, first: np.nda
 
 
 def _spaced(texts: Texts, owner: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[tuple[int, int]]:
-    """Runs of four or more single letters in one text, as ranges of words."""
-    single = last - first == 1
+    """Runs of two or more single characters in one text, not all digits and signs, as ranges of words."""
+    begins = np.concatenate([[0], np.cumsum(texts.data & 0xC0 != 0x80)])  # of characters, which may have several bytes
+    single = begins[last] - begins[first] == 1
+    single[single] = (LETTER | SIGNS)[texts.data[first[single]]]
     joined = np.flatnonzero(single[1:] & single[:-1] & (owner[1:] == owner[:-1]))
     if not len(joined):
         return []
-    return [(int(r[0]), int(r[-1]) + 2) for r in np.split(joined, np.flatnonzero(np.diff(joined) > 1) + 1) if len(r) >= 3]
+    runs = [(int(r[0]), int(r[-1]) + 2) for r in np.split(joined, np.flatnonzero(np.diff(joined) > 1) + 1)]
+    return [(a, b) for a, b in runs if LETTER[texts.data[first[a:b]]].any()]
 
 
 def features(column: pa.Array, model: CharacterModel) -> Rows:
@@ -136,8 +152,11 @@ def features(column: pa.Array, model: CharacterModel) -> Rows:
         read = lambda a, b: part.data[a:b].tobytes().decode()
         wide = [(starts[k] if first[k] - starts[k] < 3 else first[k], ends[k] if ends[k] - last[k] < 3 else last[k]) for k in odd]
         restored = [(owner[k], model.restore(read(a, b).rstrip("!?.,;:"))) for k, (a, b) in zip(odd, wide)]
-        for a, b in _spaced(part, owner, first, last):
-            restored.append((owner[a], model.restore("".join(read(first[k], last[k]) for k in range(a, b)))))
+        # A sign alone has nothing left without its edges, but may stand for a letter.
+        left, right = np.where(last > first, first, starts), np.where(last > first, last, ends)
+        for a, b in _spaced(part, owner, left, right):
+            run = " ".join(read(left[k], right[k]) for k in range(a, b)).lower()
+            restored += [(owner[a], word) for word in model.restore(run).split()]
         plain = np.ones(len(starts), dtype=bool)
         plain[odd] = False
         again = Texts.of(pa.array([w for _, w in restored], pa.string()))

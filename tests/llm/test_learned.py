@@ -9,6 +9,7 @@ import pytest
 from corate.llm import jobs
 from corate.llm.quality import N_FEATURES, FactorisationMachine, features
 from corate.llm.toxicity import CharacterModel
+from corate.llm.toxicity import features as toxic_features
 from corate.llm.url_filter import fit_url_model, judge_urls, labelled_urls
 
 
@@ -27,6 +28,17 @@ def test_disguised_words_are_restored():
         "stupid", "loser", "stupid", "garden", "summer"]
 
 
+def test_letters_set_apart_are_read_as_words():
+    # Sentences made up for the test, spelled in ways that word lists miss.
+    model = CharacterModel.fit(["a", "you", "idiot", "blöd", "so", "garden", "window", "paper", "summer", "letter"])
+    words = {"a i d i o t": "a idiot", "you are y o u i d i o t !": "you are you idiot", "b l ö d": "blöd", "s o": "so",
+             "you 1 d 1 0 t": "you idiot", "1 2 3 4": "1 2 3 4"}
+    spaced, plain = (toxic_features(pa.array(list(texts)), model) for texts in (words, words.values()))
+    for k in range(len(words)):
+        assert set(plain.features[plain.owner == k]) <= set(spaced.features[spaced.owner == k])
+    assert not np.isin(toxic_features(pa.array(["aidiot"]), model).features, spaced.features[spaced.owner == 0]).any()
+
+
 def test_pairs_in_linear_time():
     machine = FactorisationMachine(0.5, np.arange(N_FEATURES) / N_FEATURES,
                                    np.random.default_rng(1).normal(size=(3, N_FEATURES)))
