@@ -12,8 +12,9 @@ Only the text is used for a score.  A null or empty text has no words and gets t
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,6 +30,9 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "li", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou"}
 LOOKALIKE_COST, DROP_COST, REPEAT_COST = 1.0, 5.0, 0.5
 CONTEXT = 4
+# Character n-grams are counted at so many places at most, found by their hash.
+PLACES = 1 << 24
+REMEMBERED = 200_000
 BUCKETS = 1 << 18
 SCORED_AT_ONCE = 500
 # Lengths in bytes of the word beginnings that count besides the whole word.
@@ -43,31 +47,73 @@ LETTER = np.zeros(256, dtype=bool)
 LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
 
+def _place(gram: str) -> int:
+    return zlib.crc32(gram.encode()) % PLACES
+
+
+def _count_grams(words: Iterable[tuple[str, int]]) -> Counter[int]:
+    """By place, how often n-grams of up to ``CONTEXT`` + 1 characters occur in words that are used so many times."""
+    counts: Counter[str] = Counter()
+    for word, times in words:
+        padded = f" {word} "
+        for end in range(2, len(padded) + 1):
+            for start in range(max(0, end - CONTEXT - 1), end + 1):
+                counts[padded[start:end]] += times
+    places: Counter[int] = Counter()
+    for gram, times in counts.items():
+        places[_place(gram)] += times
+    return places
+
+
 @dataclass
 class CharacterModel:
-    """Counts of character n-grams over distinct words; unseen ones back off to shorter contexts."""
+    """Counts of character n-grams, by ascending place; unseen ones back off to shorter contexts."""
 
-    counts: dict[str, int] = field(default_factory=dict)
+    places: np.ndarray
+    counts: np.ndarray
+    costs: dict[tuple[str, str], float] = field(default_factory=dict, repr=False)
     restored: dict[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def fit(cls, words: list[str]) -> CharacterModel:
-        counts: dict[str, int] = defaultdict(int)
-        for word in words:
-            padded = f" {word} "
-            for end in range(2, len(padded) + 1):
-                for start in range(max(0, end - CONTEXT - 1), end + 1):
-                    counts[padded[start:end]] += 1
-        return cls(dict(counts))
+        counts = _count_grams((word, 1) for word in words)
+        return cls(*(np.array(x, dtype=np.int64) for x in (sorted(counts), [counts[k] for k in sorted(counts)])))
+
+    @classmethod
+    def fit_corpus(cls, docs: DataFrame, min_texts: int) -> CharacterModel:
+        """Learns the plain words that at least ``min_texts`` documents use, each as often as documents use it."""
+        tokens = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("token")).groupBy("token").count()
+        words = tokens.select(F.regexp_replace("token", r"^\p{Punct}+|\p{Punct}+$", "").alias("word"), "count").where(
+            F.col("word").rlike(PLAIN_WORD)).groupBy("word").agg(F.sum("count").alias("texts")).where(F.col("texts") >= min_texts)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = _count_grams(zip(*(column.to_pylist() for column in batch.columns)))
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["place", "times"])
+
+        table = words.mapInArrow(count, "place bigint, times bigint").groupBy("place").agg(F.sum("times").alias("times")).toArrow()
+        places, counts = (column.to_numpy() for column in table.columns)
+        order = np.argsort(places)
+        return cls(places[order].astype(np.int32), counts[order])
+
+    def count(self, gram: str) -> int:
+        place = _place(gram)
+        at = int(np.searchsorted(self.places, self.places.dtype.type(place)))
+        return int(self.counts[at]) if at < len(self.places) and self.places[at] == place else 0
 
     def cost(self, context: str, letter: str) -> float:
         """Negative log-probability of the letter after the context."""
-        extra = 0.0
-        while context:
-            if found := self.counts.get(context + letter):
-                return extra - float(np.log(found / self.counts[context]))
-            context, extra = context[1:], extra + 0.9
-        return extra - float(np.log((self.counts.get(letter, 0) + 0.5) / (self.counts.get("", 0) + 50)))
+        if (known := self.costs.get((context, letter))) is not None:
+            return known
+        if context and (found := self.count(context + letter)):
+            cost = -float(np.log(min(1.0, found / max(1, self.count(context)))))
+        elif context:
+            cost = self.cost(context[1:], letter) + 0.9
+        else:
+            cost = -float(np.log((self.count(letter) + 0.5) / (self.count("") + 50)))
+        if len(self.costs) < REMEMBERED:
+            self.costs[context, letter] = cost
+        return cost
 
     def restore(self, word: str) -> str:
         """The likeliest plain word behind a disguised one, or words where it has spaces, which may end a word or not."""
@@ -98,7 +144,7 @@ class CharacterModel:
             letter, read = read
             found.append(letter)
         best = "".join(reversed(found))
-        if len(self.restored) < 200_000 and len(word) <= 64:
+        if len(self.restored) < REMEMBERED and len(word) <= 64:
             self.restored[word] = best
         return best
 
@@ -249,13 +295,11 @@ class ToxicityModel:
 
 def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, rows_per_class: int = 2500,
                  min_texts: int = 3) -> ToxicityModel:
-    """Fits both models on at most ``rows_per_class`` labelled documents of either kind.
+    """Fits the character model on the words of all documents and the classifier on a bounded sample.
 
-    The character model learns the plain words that at least ``min_texts`` of these documents use.
+    The sample has at most ``rows_per_class`` labelled documents of either kind; the character model learns the plain
+    words that at least ``min_texts`` documents use.
     """
+    characters = CharacterModel.fit_corpus(docs, min_texts)
     sample = labelled_sample(spark, docs, labels, "toxic", rows_per_class)
-    spoken = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
-    words = spoken.select(F.regexp_replace("word", r"^\p{Punct}+|\p{Punct}+$", "").alias("word")).where(F.col("word").rlike(PLAIN_WORD)).groupBy("word").count().where(
-        F.col("count") >= min_texts).select("word").toArrow()["word"].to_pylist()
-    characters = CharacterModel.fit(sorted(words))
     return ToxicityModel(characters, *fit_sparse_logistic(*collect_rows(sample, lambda texts: features(texts, characters))))

@@ -8,7 +8,7 @@ import pytest
 
 from corate.llm import jobs
 from corate.llm.quality import N_FEATURES, FactorisationMachine, features
-from corate.llm.toxicity import CharacterModel
+from corate.llm.toxicity import CharacterModel, fit_toxicity
 from corate.llm.toxicity import features as toxic_features
 from corate.llm.url_filter import fit_url_model, judge_urls, labelled_urls
 
@@ -39,6 +39,18 @@ def test_letters_set_apart_are_read_as_words():
     assert not np.isin(toxic_features(pa.array(["aidiot"]), model).features, spaced.features[spaced.owner == 0]).any()
 
 
+def test_words_of_unlabelled_documents_are_known(spark):
+    # Texts made up for the test: the labelled ones hold the word in disguise only.
+    texts = ["such a c1own", "a c|own again", "fine weather", "good paper"] + ["the clown came", "a clown went"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 1), (2, 0), (3, 0)], "doc_id int, toxic int")
+    characters = fit_toxicity(spark, docs, labels).characters
+    assert [characters.restore(w) for w in ("c1own", "c|own")] == ["clown", "clown"]
+    assert characters.count("clown") == 6 and characters.count("weath") == 0
+    empty = fit_toxicity(spark, docs.where("doc_id < 0"), labels).characters
+    assert empty.count("clown") == 0
+
+
 def test_pairs_in_linear_time():
     machine = FactorisationMachine(0.5, np.arange(N_FEATURES) / N_FEATURES,
                                    np.random.default_rng(1).normal(size=(3, N_FEATURES)))
