@@ -41,6 +41,8 @@ PLAIN_WORD = r"^[\p{L}]+$"
 
 EDGE = np.zeros(256, dtype=bool)
 EDGE[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
+STOP = np.zeros(256, dtype=bool)
+STOP[list(b"!?.,;:")] = True
 SIGNS = np.zeros(256, dtype=bool)
 SIGNS[list(b"0123456789@$!|+(*")] = True
 LETTER = np.zeros(256, dtype=bool)
@@ -160,17 +162,21 @@ def _trimmed(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nda
     return first, last
 
 
-def _disguised(texts: Texts, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Words with letters that also hold signs resembling letters, drawn-out letters, or letters set apart by signs."""
-    within = lambda flags: (sums := np.concatenate([[0], np.cumsum(flags)]))[last] - sums[first]
+def _disguised(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Words with signs resembling letters, drawn-out letters, or letters set apart by signs.
+
+    Signs at the edges count like those within.  Numbers and rows of one sign aren't words.
+    """
+    within = lambda flags: (sums := np.concatenate([[0], np.cumsum(flags)]))[ends] - sums[starts]
     data = texts.data
     drawn = np.zeros(len(data), dtype=bool)
-    drawn[2:] = (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
-    sign_before = (first - starts > 0) & (first - starts < 3) & SIGNS[data[starts]]
-    sign_after = (ends - last > 0) & (ends - last < 3) & SIGNS[data[ends - 1]] & (data[ends - 1] != ord("!"))
-    letters = within(LETTER[data])
-    return (letters >= 2) & ((within(SIGNS[data]) > 0) | (within(drawn) > 0) | sign_before | sign_after
-                             | (2 * within(EDGE[data]) >= last - first - 1) & (last - first > 2))
+    drawn[2:] = (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & LETTER[data[2:]]
+    drawn = np.concatenate([[0], np.cumsum(drawn)])
+    letters, signs = within(LETTER[data]), within(SIGNS[data])
+    digits = within((data >= ord("0")) & (data <= ord("9")))
+    spoken = (letters > 0) | (digits == 0) & (data[starts] != data[np.maximum(ends, 1) - 1])
+    return (letters + signs >= 2) & spoken & ((signs > 0) | (drawn[ends] > drawn[np.minimum(starts + 2, ends)])
+                                              | (2 * within(EDGE[data]) >= ends - starts - 1) & (ends - starts > 2))
 
 
 def _spaced(texts: Texts, owner: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[tuple[int, int]]:
@@ -194,10 +200,13 @@ def features(column: pa.Array, model: CharacterModel) -> Rows:
         starts, ends = part.pieces(SPACE)
         owner = part.owner(starts)
         first, last = _trimmed(part, starts, ends)
-        odd = np.flatnonzero(_disguised(part, starts, ends, first, last))
+        # Full stops and the like after a word are no part of it.
+        stops = np.concatenate([[0], np.cumsum(~STOP[part.data])])
+        spelled = np.flatnonzero(~STOP[part.data])
+        tail = np.where(stops[ends] > stops[starts], spelled[np.maximum(stops[ends], 1) - 1] + 1 if len(spelled) else starts, starts)
+        odd = np.flatnonzero(_disguised(part, starts, tail))
         read = lambda a, b: part.data[a:b].tobytes().decode()
-        wide = [(starts[k] if first[k] - starts[k] < 3 else first[k], ends[k] if ends[k] - last[k] < 3 else last[k]) for k in odd]
-        restored = [(owner[k], model.restore(read(a, b).rstrip("!?.,;:"))) for k, (a, b) in zip(odd, wide)]
+        restored = [(owner[k], model.restore(read(starts[k], tail[k]))) for k in odd]
         # A sign alone has nothing left without its edges, but may stand for a letter.
         left, right = np.where(last > first, first, starts), np.where(last > first, last, ends)
         for a, b in _spaced(part, owner, left, right):

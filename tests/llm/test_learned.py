@@ -39,6 +39,14 @@ def test_letters_set_apart_are_read_as_words():
     assert not np.isin(toxic_features(pa.array(["aidiot"]), model).features, spaced.features[spaced.owner == 0]).any()
 
 
+def test_signs_at_the_edges_are_read_as_letters():
+    # Words made up for the test, spelled in ways that word lists miss.
+    model = CharacterModel.fit(["ass", "asshole", "garden", "window", "paper", "summer", "letter"])
+    read = lambda word: set(toxic_features(pa.array([word]), model).features)
+    assert read("a$$") == read("@$$!") == read("ass") and read("@$$hole,") == read("asshole")
+    assert read("2024") != read(model.restore("2024")) and not read("***") and read("paper.") == read("paper")
+
+
 def test_words_of_unlabelled_documents_are_known(spark):
     # Texts made up for the test: the labelled ones hold the word in disguise only.
     texts = ["such a c1own", "a c|own again", "fine weather", "good paper"] + ["the clown came", "a clown went"] * 3
