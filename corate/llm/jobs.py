@@ -68,10 +68,13 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document the words that lie in 13-word passages of benchmark items, and whether they make up a twentieth."""
-    judged = judge(spark, read_table(spark, tables_dir, DOCUMENTS), read_table(spark, tables_dir, BENCHMARK))
+    """Per document the words that lie in 13-word passages of benchmark items, and whether they make up a twentieth.
+
+    ``near_items`` lists the items that a document holds in full, if need be reordered or with words between.
+    """
+    judged = judge(spark, read_table(spark, tables_dir, DOCUMENTS), read_table(spark, tables_dir, BENCHMARK), reworded=True)
     return judged.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
-                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated", "near_items")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

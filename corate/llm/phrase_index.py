@@ -24,6 +24,8 @@ from corate.session import stage
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DOC = ["doc_id", "doc_key"]
 ITEM = ["item_id", "item_key"]
+# Positions of a text within which nearby words are looked up together.
+STRETCH = 64
 
 
 def words(text: str | Column) -> Column:
@@ -93,25 +95,46 @@ def phrase_matches(spark: SparkSession, docs: DataFrame, index: DataFrame, items
     return matches.where(F.size("begins") > 0)
 
 
-def proximity_matches(index: DataFrame, items: DataFrame, within: int) -> DataFrame:
+def proximity_matches(index: DataFrame, items: DataFrame, within: int | Column) -> DataFrame:
     """Documents that hold all distinct words of an item, in any order, within so many positions of its rarest word.
 
-    One row per document, item and position of the rarest word.
+    One row per document, item and position of the rarest word.  ``within`` may be computed from an item's ``words``.
+    The common words are only looked up where the two rarest are near each other.
     """
-    terms = items.select(*ITEM, F.explode(F.array_distinct("words")).alias("word"), F.size(F.array_distinct("words")).alias("n"))
-    rarest = terms.join(index.groupBy("word").count(), "word").groupBy(*ITEM, "n").agg(
-        F.min(F.struct("count", "word")).alias("rare")).select(*ITEM, "n", F.col("rare.word").alias("word"))
-    anchors = index.join(rarest, "word").select(*DOC, *ITEM, "n", F.col("position").alias("anchor"))
-    near = anchors.join(terms.drop("n"), ITEM).join(index, [*DOC, "word"]).where(
-        F.abs(F.col("position") - F.col("anchor")) <= within)
-    return near.groupBy(*DOC, *ITEM, "n", "anchor").agg(F.countDistinct("word").alias("found")).where(
-        "found = n").select(*DOC, *ITEM, "anchor")
+    spark = index.sparkSession
+    within = within if isinstance(within, Column) else F.lit(within)
+    terms = items.select(*ITEM, within.cast("int").alias("within"), F.size(F.array_distinct("words")).alias("n"),
+                         F.explode(F.array_distinct("words")).alias("word"))
+    found = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word")
+    rare = terms.join(index.groupBy("word").count(), "word", "left").groupBy(*ITEM, "within", "n").agg(
+        F.slice(F.array_sort(F.collect_list(found)), 1, 2).alias("rare")).where(F.col("rare")[0]["count"] > 0)
+    rare = stage(spark, rare.select(*ITEM, "within", "n", F.element_at("rare", 1)["word"].alias("word"),
+                                    F.element_at("rare", -1)["word"].alias("next")), "rarest_words")
+    # A struct of id and key also equals itself where the id is null.
+    placed = index.select(F.struct(*DOC).alias("doc"), "word", "position", F.floor(F.col("position") / STRETCH).alias("stretch"))
+    ends = [F.floor((F.col("anchor") + side * F.col("within")) / STRETCH) for side in (-1, 1)]
+    near = lambda a, b, word: ((a["doc"] == b["doc"]) & (a[word] == b["word"]) & (a["stretch"] == b["stretch"])
+                               & (F.abs(b["position"] - a["anchor"]) <= a["within"]))
+    anchors = placed.drop("stretch").join(rare, "word").select("doc", *ITEM, "within", "n", "next", F.col("position").alias("anchor"))
+    anchors = anchors.withColumn("stretch", F.explode(F.sequence(*ends)))
+    seconds = placed.join(rare.select(F.col("next").alias("word")).distinct(), "word", "left_semi")
+    likely = stage(spark, anchors.join(seconds, near(anchors, seconds, "next"), "left_semi").select(
+        "doc", *ITEM, "within", "n", "anchor").distinct(), "near_pairs")
+    nearby = placed.join(likely.select("doc").distinct(), "doc", "left_semi")
+    wanted = likely.withColumn("stretch", F.explode(F.sequence(*ends))).join(terms.select(*ITEM, "word"), ITEM)
+    return wanted.join(nearby, near(wanted, nearby, "word")).groupBy(wanted["doc"], *ITEM, "n", "anchor").agg(
+        F.countDistinct(wanted["word"]).alias("found")).where("found = n").select("doc.*", *ITEM, "anchor")
+
+
+def index_for(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The index of the words of a benchmark, and its items."""
+    items = stage(spark, test_items(benchmark), "test_items")
+    return build_index(spark, docs, items), items
 
 
-def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
+def contamination(spark: SparkSession, docs: DataFrame, index: DataFrame, items: DataFrame, length: int) -> DataFrame:
     """Per document with a match: ``n_words``, ``n_hit`` of them in matching windows, and the ``items`` these come from."""
-    items = stage(spark, test_items(benchmark), "test_items")
-    matches = stage(spark, phrase_matches(spark, docs, build_index(spark, docs, items), items, length).distinct(), "matches")
+    matches = stage(spark, phrase_matches(spark, docs, index, items, length).distinct(), "matches")
     spans = F.flatten(F.transform("begins", lambda k: F.sequence(k, k + F.col("span") - 1)))
     hits = matches.select(*DOC, F.explode(F.array_distinct(spans)).alias("position")).distinct().groupBy(*DOC).agg(
         F.count("*").alias("n_hit"))
@@ -125,20 +148,33 @@ def is_contaminated(min_percent: int) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
 
 
-def judge(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, length: int = 13, min_percent: int = 5) -> DataFrame:
-    """Per document its words, hit words, items and whether it is contaminated."""
-    found = contamination(spark, docs, benchmark, length).drop("n_words")
+def judge(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, length: int = 13, min_percent: int = 5,
+          reworded: bool = False) -> DataFrame:
+    """Per document its words, hit words, items and whether it is contaminated.
+
+    With ``reworded``, ``near_items`` lists the items of which all words stand close together, in any order and with up
+    to half as many others between them.  These don't count as hits.
+    """
+    index, items = index_for(spark, docs, benchmark)
+    found = contamination(spark, docs, index, items, length).drop("n_words")
     counted = _keyed(docs, DOC).select(*DOC, F.size(words("text")).cast("bigint").alias("n_words"))
-    return counted.join(found, _same(counted, found, DOC), "left").select(
-        counted["doc_id"], "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items")).withColumn(
-        "contaminated", is_contaminated(min_percent))
+    none = F.array().cast("array<string>")
+    judged = counted.join(found, _same(counted, found, DOC), "left").select(
+        counted["doc_id"], counted["doc_key"], "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("items", none).alias("items")).withColumn("contaminated", is_contaminated(min_percent))
+    if not reworded:
+        return judged.drop("doc_key")
+    near = proximity_matches(index, items, F.ceil(1.5 * F.size("words"))).groupBy(*DOC).agg(
+        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("near_items"))
+    near = stage(spark, near, "near_items")
+    return judged.join(near, _same(judged, near, DOC), "left").select(
+        judged["doc_id"], "n_words", "n_hit", "items", "contaminated", F.coalesce("near_items", none).alias("near_items"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, length: int = 13,
                   min_percent: int = 5) -> DataFrame:
     """The documents that aren't contaminated, with all their columns."""
-    found = contamination(spark, docs, benchmark, length).where(is_contaminated(min_percent))
+    found = contamination(spark, docs, *index_for(spark, docs, benchmark), length).where(is_contaminated(min_percent))
     found = stage(spark, found.select(*DOC), "contaminated")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.isnull("doc_id"), "text").alias("doc_key"))
     return rows.join(found, _same(rows, found, DOC), "left_anti").select("row.*")

@@ -144,6 +144,17 @@ def test_contamination(spark, docs):
     assert [r.doc_id for r in near.collect()] == [5]
 
 
+def test_reworded_passages_are_listed(spark):
+    passage = [f"w{k}" for k in range(20)]
+    filler = ["other"] * 200
+    texts = [passage, passage[::-1], [x for w in passage for x in ((w, "new") if w in passage[::3] else (w,))],
+             passage[:10] + filler + passage[10:], passage[:19], filler + passage[10:] + passage[:10]]
+    docs = spark.createDataFrame([(k or None, " ".join(t)) for k, t in enumerate(texts)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(passage)), (8, "w3 unseen")], "item_id int, text string")
+    got = {r.doc_id: (r.n_hit, r.near_items) for r in judge(spark, docs, benchmark, reworded=True).collect()}
+    assert got == {None: (20, ["7"]), 1: (0, ["7"]), 2: (0, ["7"]), 3: (0, []), 4: (19, []), 5: (0, ["7"])}
+
+
 def test_mixing(spark, docs):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 40)], "source string, size bigint")
     got = {r.source: r.target for r in source_targets(sizes).collect()}
