@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.llm import bpe
 from corate.llm.html_text import extract_text
 from corate.llm.labelled import score_column
 from corate.llm.language_model import score_texts
@@ -67,6 +68,15 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of its tokens and digests of their ids and of the text that these decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    encoded = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", bpe.encode("text", path).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the words that lie in 13-word passages of benchmark items, and whether they make up a twentieth.
 

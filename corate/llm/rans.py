@@ -16,6 +16,7 @@ LOWEST = np.uint64(1 << 31)  # states stay in [2^31, 2^63) between steps
 WORD_BITS = np.uint64(32)
 MAX_LANES = 1024
 CHECKPOINT_STEPS = 256
+DENSE = 1 << 24  # numbers below it are counted and looked up in plain arrays
 
 
 @dataclass
@@ -31,7 +32,12 @@ class Table:
     @classmethod
     def fit(cls, values: np.ndarray) -> Table:
         """Frequencies in proportion to the counts, at least 1 for every number that occurs."""
-        symbols, counts = np.unique(values, return_counts=True)
+        if int(values.max(initial=0)) < DENSE:
+            every = np.bincount(values)
+            symbols = np.flatnonzero(every)
+            counts = every[symbols]
+        else:
+            symbols, counts = np.unique(values, return_counts=True)
         room = (1 << SCALE_BITS) - len(symbols)
         if room < 0:
             raise ValueError(f"more than {1 << SCALE_BITS} distinct numbers")
@@ -40,6 +46,14 @@ class Table:
             frequencies[np.argmax(counts)] += (1 << SCALE_BITS) - frequencies.sum()
         return cls(symbols.astype(np.uint32), frequencies.astype(np.uint64))
 
+    def index(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value among the symbols."""
+        if int(self.symbols[-1:].max(initial=0)) >= DENSE:
+            return np.searchsorted(self.symbols, values)
+        places = np.zeros(int(self.symbols[-1:].max(initial=0)) + 1, dtype=np.int32)
+        places[self.symbols] = np.arange(len(self.symbols))
+        return places[values]
+
     def slots(self) -> np.ndarray:
         """The index of the symbol that owns each of the 2^SCALE_BITS slots."""
         return np.repeat(np.arange(len(self.symbols), dtype=np.uint32), self.frequencies.astype(np.int64))
@@ -59,7 +73,7 @@ class Block:
 
 def encode(values: np.ndarray, table: Table) -> Block:
     lanes = int(np.clip(len(values) // CHECKPOINT_STEPS, 1, MAX_LANES))
-    which = np.searchsorted(table.symbols, values)
+    which = table.index(values)
     frequency, begin = table.frequencies[which], table.begins[which]
     limit = frequency << np.uint64(63 - SCALE_BITS)
     states = np.full(lanes, LOWEST)

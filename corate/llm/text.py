@@ -15,6 +15,7 @@ import pyarrow as pa
 
 # Bytes of text handled at once; arrays of eight bytes a character are made for each slice.
 SLICE_BYTES = 2 << 20
+HASHED_BYTES = 1 << 20
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -31,10 +32,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64, for stretches of up to 2^bits bytes."""
-    up, down = (np.full(1 << bits, x, dtype=np.uint64) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2^64, for the bytes hashed at once."""
+    up, down = (np.full(HASHED_BYTES + 1, x, dtype=np.uint64) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
@@ -66,6 +67,26 @@ class Texts:
             yield Texts(self.data[at[0]:at[-1]], at - at[0])
             first = last
 
+    def windows(self, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+        """First and last position of stretches of about so many bytes that end before white space or with a text.
+
+        So long texts are cut, but no word and no white space is.
+        """
+        first = 0
+        while first < len(self.data):
+            last, size = min(first + most, len(self.data)), most
+            edge = int(self.offsets[np.searchsorted(self.offsets, last, "right") - 1])
+            while edge <= first and last < len(self.data):
+                part = self.data[first:last + 1]
+                cuts = np.flatnonzero(SPACE[part[1:]] & (part[:-1] > 0x20) & (part[:-1] < 0x80))
+                later = self.offsets[np.searchsorted(self.offsets, first, "right"):]
+                edge = first + 1 + int(cuts[-1]) if len(cuts) else int(later[0]) if later[0] <= last else first
+                size *= 2
+                last = min(first + size, len(self.data))
+            last = edge if edge > first else last
+            yield first, last
+            first = last
+
     def lowered(self) -> Texts:
         """With A to Z in lower case and all else as it is."""
         return Texts(LOWER[self.data], self.offsets)
@@ -90,8 +111,23 @@ class Texts:
         return np.flatnonzero(first), np.flatnonzero(last) + 1
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes of each stretch, the same in every buffer and process."""
-        up, down = _powers(max(12, int(len(self.data)).bit_length()))
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * up[:len(self.data)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * down[starts])
+        """A 64-bit hash of the bytes of each stretch, the same in every buffer and process.
+
+        Starts and ends must be in ascending order.  A long buffer is summed up slice by slice.
+        """
+        up, down = _powers()
+        edges = {"starts": (starts, np.zeros(len(starts), np.uint64)), "ends": (ends, np.zeros(len(ends), np.uint64))}
+        unscale = np.zeros(len(starts), dtype=np.uint64)
+        before, scale, inverse = np.uint64(0), np.ones(1, np.uint64), np.ones(1, np.uint64)
+        for first in range(0, len(self.data) + 1, HASHED_BYTES):
+            part = self.data[first:first + HASHED_BYTES]
+            sums = np.zeros(len(part) + 1, dtype=np.uint64)
+            np.cumsum(_BYTE_VALUES[part] * up[:len(part)], out=sums[1:])
+            sums = sums * scale + before
+            for name, (at, found) in edges.items():
+                a, b = np.searchsorted(at, [first, first + HASHED_BYTES])
+                found[a:b] = sums[at[a:b] - first]
+                if name == "starts":
+                    unscale[a:b] = down[at[a:b] - first] * inverse
+            before, scale, inverse = sums[-1], scale * up[-1], inverse * down[-1]
+        return mix((edges["ends"][1] - edges["starts"][1]) * unscale)

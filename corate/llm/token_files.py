@@ -12,11 +12,12 @@ their text's hash.  Other columns are ignored.
 from __future__ import annotations
 
 import os
-import struct
-import unicodedata
+import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corate.llm import rans
+from corate.llm.pieces import PieceEncoder, Splitter
+from corate.llm.text import Texts
 from corate.session import stage
 
 END_ID = 0
 BLOCK_IDS = 1 << 20
 SEGMENT_IDS = 4 << 20
-CACHED_PIECES = 400_000
 BLOCK = ("doc_ids: array<bigint>, lengths: array<bigint>, ids_crc32: bigint, count: bigint, words: binary, "
          "states: binary, positions: binary, lanes: int")
 SCHEMA = f"part int, segment int, n_ids bigint, symbols binary, frequencies binary, blocks array<struct<{BLOCK}>>"
@@ -40,61 +42,45 @@ class TextEncoder:
     """Encodes texts with a tokenizer file; a byte-level tokenizer's pieces are remembered between texts.
 
     A byte-level tokenizer encodes each piece that its split pattern finds on its own, so ids are looked up by piece
-    and only new pieces are tokenized.  Texts with an added token's string or a rare kind of character are encoded whole,
-    and so is everything with other tokenizers.
+    and only new pieces are tokenized.  With other tokenizers, texts are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        import re
-
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_piece = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and self.tokenizer.normalizer is None
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # The split pattern of byte-level tokenizers, in the terms of the re module: letters are word characters
-        # that are neither digits nor the underscore, and white space is Unicode's White_Space property.
-        space = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-        self.pieces = re.compile(f" ?[^\\W\\d_]++| ?\\d++|'s|'t|'re|'ve|'m|'ll|'d| ?(?:[^\\w{space}]|_)+|[{space}]+(?![^{space}])|[{space}]+")
-        self.common: set[str] = set()
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
-
-    def _in_pieces(self, text: str) -> bool:
-        """Whether the split pattern is sure to cut this text as the tokenizer does.
-
-        It takes numerals other than digits for letters, and characters that this Python's Unicode tables don't know
-        yet may be letters to the tokenizer.
-        """
-        if any(token in text for token in self.added):
-            return False
-        new = set() if text.isascii() else set(text) - self.common
-        self.common.update(c for c in new if unicodedata.category(c) not in ("Nl", "No", "Cn"))
-        return new <= self.common
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Remembers the ids of new pieces, tokenized together: a line break between two is always a piece of its own."""
-        blank = [p for p in pieces if p.isspace()]
-        rest = [p for p in pieces if not p.isspace()]
-        line_break, joined = self._whole(["\n", "\n".join(rest)])
-        cuts = 4 * np.flatnonzero(np.frombuffer(joined, "<u4") == np.frombuffer(line_break, "<u4"))
-        self.known.update(zip(blank, self._whole(blank)))
-        self.known.update((p, joined[a:b]) for p, a, b in zip(rest, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(joined)]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        if not self.by_piece:
-            return self._whole(texts)
-        split = [self.pieces.findall(t) if self._in_pieces(t) else None for t in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        self._learn(list(set().union(*(p for p in split if p)) - self.known.keys()))
-        known = self.known.__getitem__
-        return [self._whole([t])[0] if p is None else b"".join(map(known, p)) for t, p in zip(texts, split)]
+        cutter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder()
+        plain = isinstance(cutter, pre_tokenizers.ByteLevel) and not cutter.add_prefix_space and self.tokenizer.normalizer is None
+        plain = plain and not any(t.single_word or t.lstrip or t.rstrip or re.search(r"\s", t.content) for t in added.values())
+        self.pieces = PieceEncoder(Splitter(cutter.pre_tokenize_str), self._tokenize,
+                                   {t.content.encode(): k for k, t in added.items()}) if plain else None
+
+    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32), np.array([len(f) for f in found], dtype=np.int64)
+
+    def _tokenize(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces, tokenized together: a line break between two is always a piece of its own."""
+        texts = [p.decode() for p in pieces]
+        blank = np.array([t.isspace() for t in texts], dtype=bool)
+        (end,), _ = self._whole(["\n"])
+        ids, _ = self._whole(["".join(t + "\n" for t, b in zip(texts, blank) if not b)])
+        stops = np.flatnonzero(ids == end)
+        spaces, widths = self._whole([t for t, b in zip(texts, blank) if b])
+        count = np.zeros(len(texts), dtype=np.int64)
+        count[~blank], count[blank] = np.diff(stops, prepend=-1) - 1, widths
+        found = np.zeros(int(count.sum()), dtype=np.uint32)
+        from_blank = np.repeat(blank, count)
+        found[~from_blank], found[from_blank] = np.delete(ids, stops), spaces
+        return found, count
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each has."""
+        if self.pieces is None:
+            return self._whole([t or "" for t in texts.to_pylist()])
+        ids, edges = self.pieces.encode(Texts.of(texts))
+        return ids, np.diff(edges)
 
 
 @lru_cache(maxsize=1)
@@ -102,42 +88,54 @@ def _encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def _block(docs: list[tuple[int | None, np.ndarray]], table: rans.Table) -> dict:
-    ids = np.concatenate([d[1] for d in docs])
+@dataclass
+class Documents:
+    """The ids of some documents, one after the other, with the end id of each."""
+
+    doc_ids: list[int | None]
+    lengths: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def of(cls, encoder: TextEncoder, rows: pa.RecordBatch) -> Documents:
+        ids, count = encoder.encode(rows.column(1))
+        return cls(rows.column(0).to_pylist(), count + 1, np.insert(ids, np.cumsum(count), END_ID))
+
+    @classmethod
+    def joined(cls, parts: list[Documents]) -> Documents:
+        return cls([k for p in parts for k in p.doc_ids], np.concatenate([p.lengths for p in parts]),
+                   np.concatenate([p.ids for p in parts]))
+
+
+def _block(docs: Documents, first: int, last: int, table: rans.Table) -> dict:
+    ends = np.append(0, np.cumsum(docs.lengths))
+    ids = docs.ids[ends[first]:ends[last]]
     coded = rans.encode(ids, table)
-    return {"doc_ids": [d[0] for d in docs], "lengths": [len(d[1]) for d in docs], "ids_crc32": zlib.crc32(ids.tobytes()),
-            "count": coded.count, "words": coded.words.tobytes(), "states": coded.states.tobytes(),
-            "positions": coded.positions.tobytes(), "lanes": coded.lanes}
-
-
-def _segment(part: int, number: int, docs: list[tuple[int | None, np.ndarray]]) -> dict:
-    ids = np.concatenate([d[1] for d in docs])
-    table = rans.Table.fit(ids)
-    ends = np.cumsum([len(d[1]) for d in docs])
-    own = (ends - 1) // BLOCK_IDS
-    edges = [0, *(np.flatnonzero(np.diff(own)) + 1), len(docs)]
-    return {"part": part, "segment": number, "n_ids": len(ids), "symbols": table.symbols.tobytes(),
+    return {"doc_ids": docs.doc_ids[first:last], "lengths": docs.lengths[first:last].tolist(),
+            "ids_crc32": zlib.crc32(ids.tobytes()), "count": coded.count, "words": coded.words.tobytes(),
+            "states": coded.states.tobytes(), "positions": coded.positions.tobytes(), "lanes": coded.lanes}
+
+
+def _segment(part: int, number: int, docs: Documents) -> dict:
+    table = rans.Table.fit(docs.ids)
+    own = (np.cumsum(docs.lengths) - 1) // BLOCK_IDS
+    edges = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
+    return {"part": part, "segment": number, "n_ids": len(docs.ids), "symbols": table.symbols.tobytes(),
             "frequencies": table.frequencies.astype("<u4").tobytes(),
-            "blocks": [_block(docs[a:b], table) for a, b in zip(edges, edges[1:])]}
+            "blocks": [_block(docs, a, b, table) for a, b in zip(edges, edges[1:])]}
 
 
 def _write_segments(tokenizer: str, schema: pa.Schema):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number = _encoder(tokenizer), TaskContext.get().partitionId(), 0
-        held: list[tuple[int | None, np.ndarray]] = []
-        size, end = 0, np.array([END_ID], dtype="<u4").tobytes()
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                rows = batch.slice(first, 256)
-                texts = [t or "" for t in rows.column(1).to_pylist()]
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(texts)):
-                    held.append((doc_id, np.frombuffer(ids + end, dtype="<u4")))
-                    size += len(held[-1][1])
-                if size >= SEGMENT_IDS:
-                    yield pa.RecordBatch.from_pylist([_segment(part, number, held)], schema)
-                    held, size, number = [], 0, number + 1
+        held: list[Documents] = []
+        for rows in (batch.slice(first, 2048) for batch in batches for first in range(0, batch.num_rows, 2048)):
+            held.append(Documents.of(encoder, rows))
+            if sum(len(d.ids) for d in held) >= SEGMENT_IDS:
+                yield pa.RecordBatch.from_pylist([_segment(part, number, Documents.joined(held))], schema)
+                held, number = [], number + 1
         if held:
-            yield pa.RecordBatch.from_pylist([_segment(part, number, held)], schema)
+            yield pa.RecordBatch.from_pylist([_segment(part, number, Documents.joined(held))], schema)
 
     return write
 

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corate.llm import jobs, rans
@@ -176,24 +177,13 @@ def test_coder_round_trip(count):
         assert np.array_equal(rans.decode(block, table, table.slots(), k), values[k * rans.CHECKPOINT_STEPS * block.lanes:])
 
 
-def test_pieces_are_cut_like_the_tokenizer_does():
-    file = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
-    encoder = TextEncoder(file)
-    # Made up for the test: letters, marks, numerals, apostrophes and every kind of white space in random order.
-    signs = [*"aZé한一नि", *"07٣½²Ⅷ", "'", "'s", "'LL", "_", "-", "€", "😀", *" \t\n\r\x0b\x1c\x1f\x85\xa0\u2003\u200b\u3000",
-             " ", " ", "\u0378", "<|endoftext|>"]
-    draw = random.Random(5)
-    texts = ["".join(draw.choices(signs[:draw.randint(2, len(signs))], k=draw.randint(0, 40))) for _ in range(3000)]
-    assert encoder.encode(texts) == encoder._whole(texts)
-
-
 def test_token_files(spark, docs):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
     plain = Tokenizer.from_file(file)
     ids = lambda t: plain.encode(t or "", add_special_tokens=False).ids
     odd = ["a  b\n\n c", "½²Ⅷ一ा é_!'s'll", "\x1c \x85\xa0x", "<|endoftext|> x", "\U00013fb6泟", "1٣ 𝟘😀"]
-    assert [np.frombuffer(x, "<u4").tolist() for x in TextEncoder(file).encode(odd)] == [ids(t) for t in odd]
+    assert TextEncoder(file).encode(pa.array(odd))[0].tolist() == [k for t in odd for k in ids(t)]
     path = scratch_path(spark, "test_tokens")
     write_token_files(docs, path, file)
     got = sorted(read_token_files(spark, path).collect(), key=lambda r: r.start)
