@@ -22,6 +22,7 @@ from corate.llm.pieces import PieceEncoder, Splitter
 from corate.llm.text import Texts
 
 NEVER = np.iinfo(np.int64).max
+DECODED_IDS = 1 << 17  # ids decoded at once
 
 
 def byte_signs() -> list[str]:
@@ -62,6 +63,7 @@ class BytePairs:
         tokens = {i: bytes(byte_of[c] for c in t) for t, i in vocabulary.items() if all(c in byte_of for c in t)}
         tokens |= {i: t for t, i in added.items()}
         self.token_size = np.array([len(tokens.get(k, b"")) for k in range(max(tokens) + 1)], dtype=np.int64)
+        self.token_first = np.cumsum(self.token_size) - self.token_size
         self.token_bytes = np.frombuffer(b"".join(tokens.get(k, b"") for k in range(max(tokens) + 1)), dtype=np.uint8)
         cut = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         self.encoder = PieceEncoder(Splitter(cut), self.merge, added)
@@ -107,12 +109,16 @@ class BytePairs:
 
     def decode(self, ids: np.ndarray, edges: np.ndarray) -> list[str]:
         """The texts of ids that lie one after the other; ``edges`` says where each text's begin, with the last end."""
-        size = self.token_size[ids]
-        ends = np.append(0, np.cumsum(size))
-        first = np.append(0, np.cumsum(self.token_size))[ids]
-        data = self.token_bytes[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
-        at = ends[edges].tolist()
-        return [data[a:b].tobytes().decode(errors="replace") for a, b in zip(at, at[1:])]
+        data, at, done = bytearray(), np.zeros(len(edges), dtype=np.int64), 0
+        for first in range(0, len(ids) + 1, DECODED_IDS):
+            part = ids[first:first + DECODED_IDS]
+            size = self.token_size[part]
+            ends = np.append(0, np.cumsum(size))
+            data += self.token_bytes[np.repeat(self.token_first[part] - ends[:-1], size) + np.arange(ends[-1])].tobytes()
+            here = slice(*np.searchsorted(edges, [first, first + DECODED_IDS]))
+            at[here] = done + ends[edges[here] - first]
+            done += int(ends[-1])
+        return [data[a:b].decode(errors="replace") for a, b in zip(at.tolist(), at[1:].tolist())]
 
 
 @lru_cache(maxsize=1)
@@ -120,25 +126,35 @@ def _pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def encode(text: str | Column, tokenizer: str) -> Column:
-    """The token ids of each whole text; ``tokenizer`` is the path of the tokenizer file."""
+def _encoded(values: pa.Array, tokenizer: str) -> pa.ListArray:
+    ids, edges = _pairs(tokenizer).encoder.encode(Texts.of(values))
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.view(np.int32)))
+
+
+def _decoded(values: pa.ListArray, tokenizer: str) -> pa.Array:
+    counts = values.value_lengths().fill_null(0).to_numpy()
+    return pa.array(_pairs(tokenizer).decode(values.flatten().to_numpy(), np.append(0, np.cumsum(counts))), pa.string())
 
-    @F.arrow_udf("array<int>")
-    def column(values: pa.Array) -> pa.Array:
-        ids, edges = _pairs(tokenizer).encoder.encode(Texts.of(values))
-        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.astype(np.int32)))
 
-    # Spark repeats deterministic functions where ids are selected beside something derived from them.
-    return column.asNondeterministic()(text)
+def encode(text: str | Column, tokenizer: str) -> Column:
+    """The token ids of each whole text; ``tokenizer`` is the path of the tokenizer file."""
+    return F.arrow_udf(lambda values: _encoded(values, tokenizer), "array<int>")(text)
 
 
 def decode(ids: str | Column, tokenizer: str) -> Column:
     """The text of each array of token ids."""
+    return F.arrow_udf(lambda values: _decoded(values, tokenizer), "string")(ids)
+
+
+def round_trip(text: str | Column, tokenizer: str) -> Column:
+    """The token ids of each whole text and the text that they decode to, as ``ids`` and ``decoded``.
+
+    Both come from one pass, where ``decode`` of ``encode`` beside the ids themselves would encode twice.
+    """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("ids: array<int>, decoded: string")
     def column(values: pa.Array) -> pa.Array:
-        counts = values.value_lengths().fill_null(0).to_numpy()
-        found = _pairs(tokenizer).decode(values.flatten().to_numpy().astype(np.int64), np.append(0, np.cumsum(counts)))
-        return pa.array(found, pa.string())
+        ids = _encoded(values, tokenizer)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, tokenizer)], ["ids", "decoded"])
 
-    return column(ids)
+    return column(text)

@@ -71,10 +71,10 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number of its tokens and digests of their ids and of the text that these decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    encoded = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", bpe.encode("text", path).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"))
+    coded = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", bpe.round_trip("text", path).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from corate.llm.text import Texts
 
 LETTER, NUMBER, SPACE, SIGN = 1, 2, 3, 4
 # Pieces remembered, and the bits of the number of slots to find them by.
-REMEMBERED_PIECES, SLOT_BITS = 1_000_000, 21
+REMEMBERED_PIECES, SLOT_BITS = 500_000, 20
 APOSTROPHE = ord("'")
 # Ends of contractions, which are pieces of their own with the apostrophe before them.
 CONTRACTIONS = (b"s", b"t", b"m", b"d", b"re", b"ve", b"ll")

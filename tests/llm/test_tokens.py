@@ -35,7 +35,7 @@ def test_encodes_like_the_library(texts):
     column = pa.array(texts)
     ids, edges = pairs.encoder.encode(Texts.of(column))
     assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == want
-    assert pairs.decode(ids.astype(np.int64), edges) == texts
+    assert pairs.decode(ids, edges) == texts
     by_library, counts = TextEncoder(FILE).encode(column)
     assert np.array_equal(by_library, ids) and np.array_equal(counts, np.diff(edges))
 
@@ -69,4 +69,6 @@ def test_columns_take_nulls_and_repeats(spark):
     library = Tokenizer.from_file(FILE)
     assert [r.ids for r in coded.collect()] == [library.encode(t or "").ids for _, t, _ in rows]
     assert [r[0] for r in coded.select(bpe.decode("ids", FILE)).collect()] == [t or "" for _, t, _ in rows]
+    both = docs.select(bpe.round_trip("text", FILE).alias("both")).select("both.*").collect()
+    assert [tuple(r) for r in both] == [(library.encode(t or "").ids, t or "") for _, t, _ in rows]
     assert coded.where("doc_id > 9").count() == 0
