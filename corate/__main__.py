@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from corate.plans import evaluation, factorization, feed, files, item_cf, ratings, similarity, user_cf
+from corate.plans import evaluation, factorization, feed, files, item_cf, ratings, similarity, twins, user_cf
 from corate.session import build_session
 
-MODULES = (ratings, similarity, user_cf, item_cf, factorization, evaluation, files, feed)
+MODULES = (ratings, similarity, user_cf, item_cf, factorization, evaluation, files, feed, twins)
 
 
 def jobs() -> dict:

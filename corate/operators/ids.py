@@ -53,6 +53,31 @@ def global_rank(rows: DataFrame, order_cols: list[str], group_cols: tuple[str, .
     return out.select(*cols)
 
 
+def running_totals(rows: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str],
+                   n_ranges: int | None = None) -> DataFrame:
+    """Attach to each row the sums of ``value_cols`` over the earlier rows of its group, as ``<name>_before``.
+
+    ``order_cols`` must be unique within a group.  A group of any size is dealt over ranges, which are summed up in
+    parallel.  Only groups that lie in several ranges need sums carried over; two at most begin or end in a range, so
+    these sums are broadcast with a proven bound.
+    """
+    spark = rows.sparkSession
+    ranged = rows.repartitionByRange(n_ranges or _range_count(spark), *group_cols, *order_cols)
+    staged = stage(spark, ranged.withColumn("_range", F.spark_partition_id()), "ranged")
+    sums = staged.groupBy(*group_cols, "_range").agg(*(F.sum(c).alias(c) for c in value_cols))
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(*group_cols, "_range", F.count(F.lit(1)).over(group).alias("_ranges"),
+                          *(F.sum(c).over(earlier).alias(f"_carried_{c}") for c in value_cols))
+    carried = stage(spark, carried.where("_ranges > 1").drop("_ranges"), "carried_sums")
+    before = Window.partitionBy(*group_cols, "_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = staged.select("*", *(F.sum(c).over(before).alias(f"_local_{c}") for c in value_cols))
+    out = local.join(F.broadcast(carried), [*group_cols, "_range"], "left")
+    none = F.lit(0)
+    return out.select(*rows.columns, *((F.coalesce(f"_local_{c}", none) + F.coalesce(f"_carried_{c}", none)).alias(f"{c}_before")
+                                       for c in value_cols))
+
+
 def dense_index(ids: DataFrame, id_col: str, group_cols: tuple[str, ...] = (), idx_col: str = "idx",
                 total_col: str | None = None) -> DataFrame:
     """Give each distinct id of ``ids`` an index 0..count-1 (per group) in byte order.
