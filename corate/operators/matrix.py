@@ -60,6 +60,27 @@ def approx_matrix_dimensions(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
         F.approx_count_distinct(ITEM, rsd).cast("long").alias("n_businesses"))
 
 
+def concentration(clean: DataFrame, user_floor: int, item_floor: int) -> DataFrame:
+    """How many ratings, and how many pairs, every business and user accounts for: (kind, id, n_ratings, n_pairs, n_pairs_at_floor, share).
+
+    A business pairs its raters and a user pairs the businesses rated.  At the floor, only users with ``user_floor`` ratings and
+    businesses with ``item_floor`` raters count, which is what similarities with these overlap floors have to pair.
+    """
+    spark = clean.sparkSession
+    pairs = lambda n: F.expr(f"{n} * ({n} - 1) div 2")
+
+    def side(key: str, other: str, kind: str, floor: int) -> DataFrame:
+        # A written side lets the join split a hot key.
+        large = stage(spark, clean.groupBy(other).count().where(F.col("count") >= floor).select(other, F.lit(1).alias("_large")), "over_floor")
+        counts = clean.join(large, other, "left").groupBy(key).agg(F.count(F.lit(1)).alias("n_ratings"), F.count("_large").alias("_at_floor"))
+        return counts.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "n_ratings", pairs("n_ratings").alias("n_pairs"),
+                             pairs("_at_floor").alias("n_pairs_at_floor"))
+
+    both = side(ITEM, USER, "business", user_floor).unionByName(side(USER, ITEM, "user", item_floor))
+    total = clean.agg(F.count(F.lit(1)).alias("_total"))
+    return attach_scalars(both, total).withColumn("share", F.col("n_ratings") / F.col("_total")).drop("_total")
+
+
 def iuf_weighting(clean: DataFrame) -> DataFrame:
     """stars * ln(m / n_b): m users of the matrix, n_b raters of the business."""
     m = clean.agg(F.count_distinct(USER).alias("_m"))

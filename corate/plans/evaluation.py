@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.operators import evaluate, jaccard, predict
+from corate.operators import evaluate, ids, jaccard, predict, recommend
+from corate.operators.factorization import top_n_unrated
 from corate.operators.matrix import attach_scalars
 from corate.plans import factorization, item_cf, user_cf
 from corate.plans.inputs import CLEAN_CTES, clean_cte, clean_holdout, clean_train, holdout_rows, twin_labels
@@ -100,6 +101,25 @@ def twin_label_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.label_scores(evaluate.canonical_pairs(twin_labels(spark, tables_dir)), clean, THRESHOLD)
 
 
+def recommender_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many held-out ratings the top-10 lists of item-based filtering, matrix factorisation and plain popularity hit."""
+    clean, test = clean_train(spark, tables_dir, staged=True), clean_holdout(spark, tables_dir)
+    pairs = ["user_id", "business_id"]
+    known = stage(spark, clean.select("user_id").distinct(), "users")
+    held_out = stage(spark, test.select(pairs).join(known, "user_id", "left_semi").join(clean.select(pairs), pairs, "left_anti"), "held_out")
+    judged = stage(spark, held_out.select("user_id").distinct(), "judged_users")
+    ratings = stage(spark, clean.join(judged, "user_id", "left_semi"), "judged_ratings")
+    dictionary, encoded, model = factorization.fit_ratings(clean, test)
+    asked = ids.encode_ratings(ratings, dictionary).select(F.col("user_idx").cast("int").alias("user_idx")).distinct()
+    lists = {
+        "item_cf": recommend.item_cf_top_n(ratings, item_cf.positive_edges(clean)),
+        "als": top_n_unrated(model, encoded, dictionary, asked=asked),
+        "popular": recommend.popular_top_n(ratings, clean),
+    }
+    rows = [evaluate.ranking_hits(found, held_out).select(F.lit(name).alias("recommender"), "*") for name, found in lists.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
 # Reference SQL (DuckDB).
 MEANS_CTE = """,
 means AS (SELECT user_id, avg(stars) AS mean_stars FROM train GROUP BY 1),

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from corate.operators import recommend
+from corate.operators import evaluate, factorization, ids, recommend
 from corate.operators.components import connected_components
 from corate.plans import item_cf, twins
+from corate.plans.factorization import cross_validate
 
 SCHEMA = "user_id string, business_id string, stars double"
 
@@ -78,3 +80,35 @@ def test_merged_ratings_keep_their_number(spark):
     assert {tuple(r) for r in survivors.collect()} == {("b", "a"), ("c", "a")}
     got = {(r.user_id, r.business_id): (r.stars, r.n_merged) for r in twins.merge_ratings(clean, survivors).collect()}
     assert got == {("u1", "a"): (3.0, 3), ("u2", "a"): (pytest.approx(7 / 3), 3), ("u3", "d"): (5.0, 1)}
+
+
+def test_factor_lists_equal_all_scores(spark):
+    rows = skewed_rows()
+    clean = spark.createDataFrame(rows, SCHEMA)
+    dictionary = ids.id_dictionary(clean, clean.limit(0))
+    encoded = ids.encode_ratings(clean, dictionary)
+    model = factorization.fit(encoded, rank=4, max_iter=3)
+    users, items = ({r.id: np.array(r.features, dtype=float) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    rated = {(r.user_idx, r.business_idx) for r in encoded.collect()}
+    name = {(r.kind, r.idx): r.id for r in dictionary.collect()}
+    want = {}
+    for u, factors in users.items():
+        best = sorted((-float(factors @ f), i) for i, f in items.items() if (u, i) not in rated)[:3]
+        want |= {(name["user", u], k + 1): (name["business", i], pytest.approx(-s)) for k, (s, i) in enumerate(best)}
+    got = factorization.top_n_unrated(model, encoded, dictionary, 3, block_items=5, task_users=20).collect()
+    assert {(r.user_id, r.rank): (r.business_id, r.score) for r in got} == want
+
+
+def test_ranking_hits(spark):
+    pairs = "user_id string, business_id string"
+    held = spark.createDataFrame([("u", "a"), ("u", "b"), ("v", "a")], pairs)
+    lists = spark.createDataFrame([("u", "a"), ("u", "c"), ("v", "b"), ("other", "a")], pairs)
+    assert tuple(evaluate.ranking_hits(lists, held).first()) == (2, 3, 3, 1, pytest.approx(1 / 3), pytest.approx(1 / 3))
+    assert tuple(evaluate.ranking_hits(lists.limit(0), held).first()) == (2, 3, 0, 0, None, 0.0)
+
+
+def test_cross_validation_predicts_every_rating_once(spark):
+    rows = skewed_rows()
+    clean = spark.createDataFrame(rows, SCHEMA)
+    tried = cross_validate(clean, ids.id_dictionary(clean, clean.limit(0)), [(2, 0.05), (3, 0.25)])
+    assert [t[:3] for t in tried] == [(2, 0.05, len(rows)), (3, 0.25, len(rows))] and all(t[3] > 0 for t in tried)
