@@ -1,4 +1,4 @@
-"""Small column helpers: id trimming, rating validity, pair ordering, guarded maths."""
+"""Small column helpers: id trimming, rating validity, guarded maths."""
 
 from __future__ import annotations
 
@@ -41,12 +41,6 @@ def valid_stars(c: str | Column, low: float = MIN_STARS, high: float = MAX_STARS
     return c.isNotNull() & ~F.isnan(c) & (c >= F.lit(low)) & (c <= F.lit(high))
 
 
-def ordered_pair(a: str | Column, b: str | Column) -> tuple[Column, Column]:
-    """(smaller, larger) of two string columns in byte order."""
-    a, b = col_(a), col_(b)
-    return F.least(a, b), F.greatest(a, b)
-
-
 # Relative tolerance below which a variance or covariance counts as exactly zero.
 PEARSON_EPS = 1e-12
 # Decimal places of a similarity used for ordering, so that equal weights tie exactly.

@@ -37,7 +37,7 @@ ROUNDING = 1e-9
 
 def with_sizes(pairs: DataFrame, clean: DataFrame) -> DataFrame:
     """Attach n_1, n_2: rater counts of business_id_1 and business_id_2."""
-    sizes = item_sizes(clean)
+    sizes = stage(clean.sparkSession, item_sizes(clean), "item_sizes")  # a written side lets the joins split a business in many pairs
     return (pairs.join(sizes.select(F.col(ITEM).alias("business_id_1"), F.col("n_users").alias("n_1")), "business_id_1")
             .join(sizes.select(F.col(ITEM).alias("business_id_2"), F.col("n_users").alias("n_2")), "business_id_2"))
 
@@ -95,7 +95,8 @@ def prefix_length(n, threshold: float):
 
 def prefix_tokens(clean: DataFrame, threshold: float) -> DataFrame:
     """(user_id, business_id) rows of each business's prefix under the rare-first rater order."""
-    user_freq = clean.groupBy(USER).agg(F.count(F.lit(1)).alias("_freq"))
+    # Written sides let the joins split a hot user or business.
+    user_freq = stage(clean.sparkSession, clean.groupBy(USER).agg(F.count(F.lit(1)).alias("_freq")), "user_frequencies")
     rated = clean.select(USER, ITEM).join(user_freq, USER)
     hist = rated.groupBy(ITEM, "_freq").agg(F.count(F.lit(1)).alias("_k"))
     w = Window.partitionBy(ITEM).orderBy("_freq")
@@ -105,7 +106,7 @@ def prefix_tokens(clean: DataFrame, threshold: float) -> DataFrame:
         F.sum("_k").over(Window.partitionBy(ITEM)).alias("_n"))
     cut = hist.where(F.col("_upto") >= prefix_length(F.col("_n"), threshold)).groupBy(ITEM).agg(
         F.min("_freq").alias("_cut"))
-    cut = stage(clean.sparkSession, cut, "prefix_cuts")  # a written side lets the join split a hot business
+    cut = stage(clean.sparkSession, cut, "prefix_cuts")
     return rated.join(cut, ITEM).where(F.col("_freq") <= F.col("_cut")).select(USER, ITEM)
 
 

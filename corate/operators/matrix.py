@@ -25,10 +25,6 @@ def item_sizes(clean: DataFrame) -> DataFrame:
     return clean.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n_users"))
 
 
-def user_sizes(clean: DataFrame) -> DataFrame:
-    return clean.groupBy(USER).agg(F.count(F.lit(1)).alias("n_ratings"))
-
-
 def item_user_sets(clean: DataFrame) -> DataFrame:
     """The characteristic matrix as one row per business with its sorted raters.
 

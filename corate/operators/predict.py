@@ -22,8 +22,13 @@ USER, ITEM, STARS = "user_id", "business_id", "stars"
 DEFAULT_RATING = 3.5
 
 
+def _written_means(clean: DataFrame) -> DataFrame:
+    """The user means as a written table, which lets joins split a user with very many ratings or test pairs."""
+    return stage(clean.sparkSession, user_means(clean), "user_means")
+
+
 def user_mean_predict(test: DataFrame, clean: DataFrame, default: float = DEFAULT_RATING) -> DataFrame:
-    means = user_means(clean).select(USER, "mean_stars")
+    means = _written_means(clean).select(USER, "mean_stars")
     return test.join(means, USER, "left").select(
         USER, ITEM, STARS, F.coalesce(F.col("mean_stars"), F.lit(default)).alias("prediction"))
 
@@ -36,8 +41,7 @@ def neighbor_ratings(test_pairs: DataFrame, edges: DataFrame, clean: DataFrame,
     it expands by the raters of i and probes the edge (u, v), which is cheaper
     when edges are dense.
     """
-    # A written side lets the join split a neighbour with very many ratings.
-    means = stage(clean.sparkSession, user_means(clean), "user_means").select(
+    means = _written_means(clean).select(
         F.col(USER).alias("neighbor_id"), F.col("mean_stars").alias("neighbor_mean"))
     rated = clean.select(F.col(USER).alias("neighbor_id"), ITEM, F.col(STARS).alias("neighbor_stars"))
     pairs = test_pairs.select(USER, ITEM)
@@ -66,7 +70,7 @@ def rank_neighbors(rows: DataFrame, k: int | None, strongest: bool) -> DataFrame
 def deviation_predict(test: DataFrame, clean: DataFrame, chosen: DataFrame,
                       default: float = DEFAULT_RATING) -> DataFrame:
     """mean(u) + sum w (r(v,i) - mean(v)) / sum |w| over the chosen neighbours; mean(u) if none."""
-    means = user_means(clean).select(USER, "mean_stars")
+    means = _written_means(clean).select(USER, "mean_stars")
     agg = chosen.groupBy(USER, ITEM).agg(
         F.sum(F.col("similarity") * (F.col("neighbor_stars") - F.col("neighbor_mean"))).alias("_num"),
         F.sum(F.abs("similarity")).alias("_den"))
@@ -92,7 +96,7 @@ def item_cf_predict(test: DataFrame, clean: DataFrame, item_edges: DataFrame,
     positive weight, sum w' r / sum |w'| = (mean + sum_N (w - 1/n) r) / (1 + sum_N (w - 1/n)),
     so only the stored weights are joined.
     """
-    stats = user_means(clean)
+    stats = _written_means(clean)
     edges = item_edges.select(ITEM, F.col("neighbor_id").alias("_j"), F.col("similarity").alias("_w"))
     rated = clean.select(USER, F.col(ITEM).alias("_j"), F.col(STARS).alias("_r"))
     rows = (test.select(USER, ITEM).join(edges, ITEM).join(rated, [USER, "_j"])
@@ -112,7 +116,7 @@ def item_knn_predict(test: DataFrame, clean: DataFrame, item_edges: DataFrame, k
 
     ``k`` keeps only the k weakest (or strongest) of these businesses; by default all of them count.
     """
-    means = user_means(clean).select(USER, "mean_stars")
+    means = _written_means(clean).select(USER, "mean_stars")
     rated = clean.select(USER, F.col(ITEM).alias("neighbor_id"), F.col(STARS).alias("_r"))
     rows = test.select(USER, ITEM).join(item_edges, ITEM).join(rated, [USER, "neighbor_id"])
     chosen = rows if k is None else rank_neighbors(rows, k, strongest)
@@ -146,7 +150,7 @@ def item_ungated_predict(test: DataFrame, clean: DataFrame, item_weights: DataFr
     pairs over the overlap floor; co-rated pairs under it weigh 0.  A
     zero total weight gives ``default``.
     """
-    stats = stage(clean.sparkSession, user_means(clean), "user_means")
+    stats = _written_means(clean)
     rated = clean.select(USER, F.col(ITEM).alias("neighbor_id"), F.col(STARS).alias("_r"))
     expanded = test.select(USER, ITEM).join(rated, USER)
     corated = corated_among(expanded.where(F.col(ITEM) != F.col("neighbor_id")), clean).withColumn("_co", F.lit(True))

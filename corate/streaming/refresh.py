@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corate.operators import jaccard, pearson
 from corate.operators.matrix import user_means
+from corate.session import stage
 
 USER, ITEM = "user_id", "business_id"
 
@@ -50,6 +51,7 @@ def refresh_user_pearson(previous_pairs: DataFrame, current: DataFrame, touched_
     t2 = touched_users.select(F.col(USER).alias("user_id_2"))
     kept = previous_pairs.join(t1, "user_id_1", "left_anti").join(t2, "user_id_2", "left_anti")
     heavy = current.groupBy(USER).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_overlap).select(USER)
+    heavy = stage(current.sparkSession, heavy, "over_floor")  # a written side lets the join split a heavy user
     r = current.join(heavy, USER, "left_semi")
     left = r.join(touched_users, USER, "left_semi").select(ITEM, F.col(USER).alias("_t"), F.col("stars").alias("_st"))
     right = r.select(ITEM, F.col(USER).alias("_o"), F.col("stars").alias("_so"))

@@ -8,7 +8,8 @@ import random
 
 import pytest
 
-from corate.operators import jaccard, pearson
+from corate.operators import jaccard, pearson, predict
+from corate.session import stage
 
 SCHEMA = "user_id string, business_id string, stars double"
 
@@ -84,3 +85,45 @@ def test_user_pearson_with_hot_keys(spark):
     want = _brute_pearson(rows, 2)
     assert want and set(got) == set(want)
     assert all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+@pytest.fixture
+def split_early(spark):
+    """Settings under which partitions of a few kilobytes count as skewed and no table is broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.files.maxPartitionBytes": "32k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def _split_joins(df) -> int:
+    df.write.format("noop").mode("overwrite").save()
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().count("skew=true")
+
+
+def test_joins_split_hot_keys(spark, split_early):
+    rng = random.Random(2)
+    # Made-up ratings and test pairs: a third belong to user "heavy", a third to business "hot".
+    rows = {("heavy", f"b{k:05d}") for k in range(6000)} | {(f"u{k:05d}", "hot") for k in range(6000)}
+    rows |= {(f"u{rng.randrange(6000):05d}", f"b{rng.randrange(6000):05d}") for _ in range(6000)}
+    write = lambda pairs, name: stage(spark, spark.createDataFrame([(u, i, float(rng.randint(1, 5))) for u, i in sorted(pairs)], SCHEMA).repartition(12), name)
+    clean, test = write(rows, "skewed_train"), write({(u, i + "x") for u, i in rows}, "skewed_test")
+    pairs = stage(spark, spark.createDataFrame([("b00000" if k % 2 else f"b{k:05d}", f"c{k:05d}") for k in range(12000)],
+                                               "business_id_1 string, business_id_2 string").repartition(12), "skewed_pairs")
+    items = clean.select("business_id").distinct().selectExpr("business_id || 'x' AS business_id", "business_id AS neighbor_id", "0.5D AS similarity")
+    edges = stage(spark, items, "edges")
+    no_edges = edges.selectExpr("business_id AS user_id", "neighbor_id", "similarity")
+    assert _split_joins(jaccard.prefix_tokens(clean, 0.5)) >= 1
+    assert _split_joins(jaccard.with_sizes(pairs, stage(spark, clean.unionByName(pairs.selectExpr(
+        "'u' AS user_id", "business_id_2 AS business_id", "1D AS stars")).unionByName(clean.selectExpr("'w' AS user_id", "business_id", "stars")), "sized"))) >= 1
+    assert _split_joins(predict.user_mean_predict(test, clean)) >= 1
+    assert _split_joins(predict.user_cf_predict(test, clean, no_edges)) >= 1
+    assert _split_joins(predict.item_cf_predict(test, clean, edges)) >= 1
+    assert _split_joins(predict.item_knn_predict(test, clean, edges)) >= 1

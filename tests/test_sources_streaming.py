@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -129,6 +130,27 @@ def test_replayed_batch_applies_once(spark, small_dir):
     assert sorted(once) == sorted(twice)
 
 
+def test_late_events_find_their_place_after_a_snapshot(spark):
+    # Made-up events: (id, business, stars, action, hour); the later batch holds older and newer ones than the snapshot.
+    early = [(1, "a", 2.0, "rate", 10), (2, "b", 3.0, "rate", 10), (3, "b", None, "retract", 12), (4, "c", None, "retract", 9)]
+    late = [(5, "a", 5.0, "update", 9), (6, "b", 4.0, "rate", 11), (7, "c", 1.0, "rate", 8), (8, "d", 4.0, "rate", 8), (9, "a", 1.0, "rate", 10)]
+
+    def batch(events):
+        rows = [(k, "u", b, s, a, datetime(2026, 3, 1, h), datetime(2026, 3, 2)) for k, b, s, a, h in events]
+        return spark.createDataFrame(rows, "event_id long, user_id string, business_id string, stars double, action string, "
+                                           "event_time timestamp, arrival_time timestamp")
+
+    base = spark.createDataFrame([("u", b, 5.0) for b in "abce"], "user_id string, business_id string, stars double")
+    first, second, whole = (feeds.FeedState(_fresh(name)) for name in ("first", "second", "whole"))
+    feeds.apply_batch(batch(early), 0, first)
+    snapshot = feeds.write_snapshot(spark, base, first)
+    feeds.apply_batch(batch(late), 0, second)
+    feeds.apply_batch(batch(early + late), 0, whole)
+    got = feeds.ratings_of(feeds.write_snapshot(spark, snapshot, second))
+    assert {r.business_id: r.stars for r in got.collect()} == {"a": 1.0, "d": 4.0, "e": 5.0}
+    assert sorted(got.collect()) == sorted(feeds.current_ratings(spark, base, whole).collect())
+
+
 def test_feed_job_writes_under_checkpoint_root(spark, small_dir):
     state_dir = _fresh("job")
     out = feed_jobs.apply_rating_feed(spark, small_dir, state_dir=state_dir)
