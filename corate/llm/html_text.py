@@ -9,7 +9,7 @@ both below the threshold and rich in links: a short title or a second half is te
 
 Elements that never hold main text (menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles,
 reader comments) are left out by tag, role or class beforehand.
-A class or id counts as a whole: ``social-links`` is left out, ``social-history`` is not.  Headings are never left out by
+The main word of a class or id decides: ``social-links`` and ``reader-comments`` are left out, ``social-history`` is not.  Headings are never left out by
 name, sections of an article not by their id, which repeats their heading, and no element that holds the densest article.
 
 White space in a block becomes one space and blocks are joined by line feeds.  Null and empty pages, and pages
@@ -33,12 +33,18 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 LEFT_OUT_TAGS = set("aside button canvas datalist dialog footer form head iframe menu nav noscript object script select "
                     "style svg template textarea title".split())
 LEFT_OUT_ROLES = set("alert banner complementary contentinfo dialog form menu navigation search".split())
-LEFT_OUT_NAMES = set("ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
+LEFT_OUT_NAMES = set("ad ads adsbygoogle adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                      "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related share "
                      "sidebar social sponsor sponsored subscribe widget".split())
 # Words that say nothing about what an element holds; a name of these and of words above is left out as well.
 FILLERS = set("area articles bar block box buttons container icons inner item items left links list main page post posts "
               "right section site slot top bottom unit wrap wrapper".split())
+# Of longer names, such as reader-comments or comment-thread, these words tell what the element is wherever they end or begin one.
+TELLING_ENDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent disqus navbar navigation "
+                   "newsletter notice popup promo sidebar widget".split())
+TELLING_STARTS = set("ads advert advertisement adverts comment comments disqus newsletter sponsor sponsored subscribe".split())
+# Names that begin so say what a page has or lacks, not what the element is.
+STATES = set("has is no not with without".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # A start tag on the left closes an open element on the right, unless one of the named containers lies between.
 CLOSES = {
@@ -127,7 +133,9 @@ class PageParser(HTMLParser):
         telling = LEFT_OUT_NAMES if inside else LEFT_OUT_NAMES | {"header"}
         if tag == "article":
             return not telling.isdisjoint(names)
-        return any(telling.intersection(words) and telling.union(FILLERS).issuperset(words) for words in map(NAME.findall, names))
+        return any(telling.intersection(words) and telling.union(FILLERS).issuperset(words)
+                   or words[0] not in STATES and (words[-1] in TELLING_ENDS or words[0] in TELLING_STARTS)
+                   for words in map(NAME.findall, names) if words)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):

@@ -4,8 +4,8 @@ Rules name a host and the beginning of a path and hold for all subdomains; the l
 regression works on hashed character n-grams of host and path and is trained on a small table of labelled addresses,
 so that a new host called like known gambling or advert hosts is blocked as well.
 
-An address without ``://`` and a null one have an empty host and path, no rule fits them, and the regression sees no
-n-grams.  Rows are judged one by one; further columns are kept by ``judge_urls`` as they are.
+An address without ``://`` and a null one have an empty host and path; no rule fits them, and with nothing that speaks
+against them they are allowed.  Rows are judged one by one; further columns are kept by ``judge_urls`` as they are.
 """
 
 from __future__ import annotations
@@ -21,32 +21,35 @@ from pyspark.sql import functions as F
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 16
 
-# Addresses made up to show what hosts of either kind are called.
-BLOCKED = """
-best-casino.test/slots casino-royal.test/win casinobonus.test/en/1 online-casino.test/play casino-night.test/
-megacasino.test/jackpot casino.lucky.test/ win-big.test/bonus lucky-win.test/casino sports-bets.test/odds
-bets-today.test/en/2 bet-now.test/football livebets.test/ freebets.test/bonus poker-bets.test/ free-spins.test/slots
-adult-video.test/ adult-dating.test/en/7 adults-only.test/ adultcams.test/live xxx-adult.test/x/4 x-rated.test/adult
-hot-adult.test/chat pills-online.test/ cheap-pills-shop.test/buy dietpills.test/order cheap-meds.test/pills
-cheap-viagra.test/ pharma-pills.test/en/3 cheap-replica.test/watches spam-links.test/ spamfarm.test/seo
-link-farm.test/spam spam-blog.test/post/9 content-farm.test/1 seo-farm.test/links m.casino-online.test/en/4012 blog.spamlinks.test/de/771 www.free-casino.test/fr/20 ads-click.test/en/90
-adult-chat.test/en/311.html m.free-pills.test/es/18/ bets-live.test/en/5120 www.spammer-farm.test/fr/6 win-bets.test/de/52/
-tracking-ads.test/en/71204 adult-films.test/de/8104 ads-server.test/click ads.banner.test/
-adserver-track.test/pixel track-click.test/ads tracker-ads.test/t/1 click-track.test/ popup-ads.test/ pixel-track.test/en/4
-"""
-ALLOWED = """
-www.cityherald.test/en/2024 news.daily.test/article/12 blog.thewriter.test/en/311 blog.nation.test/post.html
-www.university.test/research m.weather.test/today library.test/catalogue/77 docs.project.test/guide/start
-www.museum.test/de/412 shop.garden.test/tools m.transit.test/fr/82/ theatre.test/en/9051 www.history.test/es/611.html
-education.test/en/7204 station.test/en/39 foundation.test/about recipes.kitchen.test/bread www.hospital.test/contact
-blog.another.test/fr/1204 the-observer.test/world m.information.test/en/5 www.thinking.test/de/33 health.test/advice
-mathematics.test/notes www.orchestra.test/season national.test/en/18/ forum.cycling.test/t/210 stories.test/en/44.html
-www.parliament.test/acts m.weekend.test/es/301 science.test/en/8120 travel.north.test/guide blog.ocean.test/en/77
-www.theatregroup.test/de/15 archive.test/items/901 m.thethings.test/en/4410 open-source.test/code www.elections.test/2023
-writing.test/en/5120 www.thehorizon.test/en/77 other.test/de/8104 there.test/fr/93 m.reading.test/en/2/ thin.test/es/4018
-together.test/en/603.html blog.thousand.test/de/2 whether.test/en/71204 honest.test/en/330 anthem.test/fr/9
-cinema.test/programme local-council.test/meetings blog.interest.test/en/92 www.athletics.test/results
-"""
+# What hosts to block are called: gambling, adult content, pills and fakes, spam, and adverts that track readers.
+BLOCKED_WORDS = """
+casino casinos jackpot slots poker roulette betting bets bet sportsbook freespins gambling lottery
+adult adults xxx porn sex escort camgirls nude hookup
+pills viagra cialis pharma replica steroids payday
+spam spammer linkfarm clickbait seofarm
+ads adserver adclick tracker tracking popunder doubleclick pixeltrack
+""".split()
+# Ordinary words, as other hosts are called by them; they hold the letter groups that the words above share with harmless ones.
+ALLOWED_WORDS = """
+news times herald daily weather library museum university school college history science nature garden kitchen recipes
+travel hotel railway airport transit city council parliament government national library archive theatre cinema music
+orchestra radio television sports football cycling running health hospital doctor medicine insurance bank market money
+business company industry energy water forest ocean mountain river island north south east west world europe africa asia
+america canada india japan france germany london paris berlin madrid rome vienna code software python linux open source
+project docs wiki encyclopedia dictionary book books reading writing story poetry letters paper print photo picture
+design fashion shop store craft wood metal stone house home family children animals birds horses better alphabet
+essex sussex middlesex adulthood readings shads loads roads heads trackside truck backpack tablet beta spain ham
+thinking another mother weather station nation education information foundation question interest restaurant student
+engine machine robot space planet star moon light color blue green silver golden bridge castle village market street
+zeitung nachrichten wetter schule stadt verein kirche reise buch journal nouvelles ville ecole musique livre noticias
+ciudad escuela libro cocina jardin forum blog help support account search video maps mail cloud data stack hub lab net
+press post review magazine today online free best live win click link farm video chat dating watches bonus lucky
+""".split()
+FORMS = ("{0}.test", "{0}{1}.test", "{1}{0}.test", "{0}-{1}.test", "{1}-{0}.test", "{1}.{0}.test", "{1}{0}{2}.test")
+# How often each word of either kind is put beside others.
+BLOCKED_TIMES, ALLOWED_TIMES = 6, 3
+PREFIXES = ("", "www.", "", "m.", "blog.")
+PATHS = ("", "/", "/en/120", "/de/4711.html", "/fr/8/", "/article/some-title", "/es/77", "/about")
 
 
 def host(url: str | Column) -> Column:
@@ -85,10 +88,18 @@ def character_grams(name: Column, place: Column) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in table of labelled addresses: ``url`` and ``label``, 1 for those to block."""
-    rows = [F.struct(F.lit(f"https://{url}").alias("url"), F.lit(label).alias("label"))
-            for label, urls in ((1.0, BLOCKED), (0.0, ALLOWED)) for url in urls.split()]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    """Made-up labelled addresses: ``url`` and ``label``, 1 for those to block.
+
+    Both kinds have the same forms, prefixes and paths, so only the words in the host tell them apart.  Each word stands
+    alone and, in every other form, beside ordinary ones.
+    """
+    rows, count = [], len(ALLOWED_WORDS)
+    for label, words, times in ((1.0, BLOCKED_WORDS, BLOCKED_TIMES), (0.0, ALLOWED_WORDS, ALLOWED_TIMES)):
+        for k, word in enumerate(words):
+            for j, form in enumerate(FORMS * times):
+                name = form.format(word, *(ALLOWED_WORDS[(31 * k + 57 * j + step) % count] for step in (11, 102)))
+                rows.append((f"https://{PREFIXES[(k + j) % len(PREFIXES)]}{name}{PATHS[(k + 3 * j) % len(PATHS)]}", label))
+    return spark.createDataFrame(rows, "url string, label double")
 
 
 def fit_url_model(labelled: DataFrame) -> PipelineModel:

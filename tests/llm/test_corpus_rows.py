@@ -243,3 +243,15 @@ def test_empty_tables(spark, docs):
     path = scratch_path(spark, "test_no_tokens")
     write_token_files(none, path, os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
     assert read_token_files(spark, path).count() == 0
+
+
+def test_main_word_of_a_name_decides():
+    story = "<p>" + "A long sentence of the story that goes on. " * 9 + "</p>"
+    names = ("reader-comments", "user-comments", "article-comments", "comment-thread", "newsletter-signup", "sponsored-content",
+             "adsbygoogle", "gdpr-notice")
+    for name in names:
+        aside = f'<div class="{name}"><p>Something else that is long enough to look like a part of the story itself.</p></div>'
+        assert main_text(f"<article>{story}{aside}{story}</article>").count("\n") == 1, name
+        assert main_text(f"<div>{story}{story}</div>{aside}").count("\n") == 1, name
+    kept = "".join(f'<div class="{name}">{story}</div>' for name in ("social-history", "related-work", "with-comments", "cookie-recipes"))
+    assert main_text(f"<article>{story}{kept}</article>").count("\n") == 4

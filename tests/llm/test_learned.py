@@ -80,3 +80,25 @@ def test_url_rules_and_model(spark):
                          ("b.example.com", "/de/", "example.com/de/", "block"), ("q.org", "/fr/", "org/fr/", "allow")]
     assert [f[:3] for f in found[4:7]] == [("x.net", "", None), ("", "", None), ("", "", None)]
     assert found[7:] == [("casino-night.example.org", "/en/12", None, "block"), ("weather.example.org", "/en/12", None, "allow")]
+
+
+# Addresses unlike those the model learns from: well-known harmless sites, and hosts made up for the test.
+HARMLESS = """wikipedia.org github.com nasa.gov bbc.co.uk python.org stackoverflow.com nytimes.com theguardian.com harvard.edu who.int
+lemonde.fr spiegel.de elpais.com mozilla.org apache.org kernel.org arxiv.org jstor.org amazon.com ikea.com toyota.com siemens.com airbus.com
+renfe.es imdb.com gutenberg.org loc.gov nhs.uk allrecipes.com chess.com duolingo.com openstreetmap.org""".split()
+UNWANTED = """royal-casino-club.com onlinepokerroom.net bestbettingtips.io jackpotcity.example megaslots.biz sportsbets24.com freexxxmovies.net
+hotadultvideos.com localescorts.net cheapviagraonline.com buy-pills-now.com replicawatches.shop spamlinks.info adserver7.net trackingpixel.io
+bulkspammer.com casino-bonus-codes.co porntube.biz dailylotterywin.com steroidsdirect.com adultchatrooms.net pokerstarsclub.org
+paydayloansfast.com gamblinghall.eu popunderads.com nudecams.tv sexdatingnow.com clicktracker.net slotsmania.com luckyroulette.org""".split()
+
+
+def test_urls_unlike_the_labelled_ones(spark):
+    model = fit_url_model(labelled_urls(spark))
+    for form in ("https://{}", "http://www.{}/en/1", "https://{}/some/page.html?x=1"):
+        rows = [(form.format(h), verdict) for hosts, verdict in ((HARMLESS, "allow"), (UNWANTED, "block")) for h in hosts]
+        got = judge_urls(spark.createDataFrame(rows, "url string, want string"), {}, model).collect()
+        for verdict in ("allow", "block"):
+            assert np.mean([r.judged.verdict == verdict for r in got if r.want == verdict]) >= (0.95 if verdict == "allow" else 0.8)
+        assert np.mean([r.judged.verdict == r.want for r in got]) >= 0.9
+    odd = judge_urls(spark.createDataFrame([(None,), ("",), ("no address",)], "url string"), {}, model)
+    assert [tuple(r.judged) for r in odd.collect()] == [("", "", None, "allow")] * 3
