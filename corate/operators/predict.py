@@ -8,14 +8,14 @@ nothing is clamped.  A user without training ratings gets ``default``
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.functions.columns import pearson_from_sums, rank_key
+from corate.functions.columns import rank_key
+from corate.operators.ids import encode_ratings, id_dictionary
 from corate.operators.jaccard import pair_corating_rows, with_sizes
-from corate.operators.matrix import item_sizes, user_means
+from corate.operators.matrix import user_means
+from corate.operators.nearest_raters import nearest_raters
 from corate.session import stage
 
 USER, ITEM, STARS = "user_id", "business_id", "stars"
@@ -169,90 +169,21 @@ def item_ungated_predict(test: DataFrame, clean: DataFrame, item_weights: DataFr
     return out.select(USER, ITEM, STARS, pred.alias("prediction"))
 
 
-def signed_user_edges(test: DataFrame, clean: DataFrame, favourites: DataFrame, min_overlap: int = 1) -> DataFrame:
-    """Pearson weights other than 0 of test users u and users v; these have two or more common businesses.
-
-    ``favourites`` holds each user's most rated business.  It is left out when pairs are generated, so the hottest
-    business generates none; two users with two common businesses still meet at the less popular one, which is
-    neither's favourite.  The left-out ratings are then looked up, at most two per pair.  Columns: user_id,
-    neighbor_id, similarity.
-    """
-    spark = clean.sparkSession
-    rest = stage(spark, clean.join(favourites, USER).where(F.col(ITEM) != F.col("favourite")).select(USER, ITEM, STARS),
-                 "ratings_but_favourites")
-    x, y = F.col("_x"), F.col("_y")
-    left = rest.join(test.select(USER).distinct(), USER, "left_semi").select(USER, ITEM, F.col(STARS).alias("_x"))
-    rows = left.join(rest.select(F.col(USER).alias("neighbor_id"), ITEM, F.col(STARS).alias("_y")), ITEM)
-    sums = rows.where(F.col(USER) != F.col("neighbor_id")).groupBy(USER, "neighbor_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
-        F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"), F.sum(y * y).alias("_syy"))
-    own = favourites.select(USER, F.col("favourite").alias("_p"), F.col("favourite_stars").alias("_px"))
-    other = favourites.select(F.col(USER).alias("neighbor_id"), F.col("favourite").alias("_q"),
-                              F.col("favourite_stars").alias("_qy"))
-    by_neighbor = clean.select(F.col(USER).alias("neighbor_id"), F.col(ITEM).alias("_p"), F.col(STARS).alias("_py"))
-    by_user = clean.select(USER, F.col(ITEM).alias("_q"), F.col(STARS).alias("_qx"))
-    full = (sums.join(own, USER).join(by_neighbor, ["neighbor_id", "_p"], "left")
-            .join(other, "neighbor_id").join(by_user, [USER, "_q"], "left"))
-    first = F.col("_py").isNotNull()
-    second = F.col("_qx").isNotNull() & (F.col("_p") != F.col("_q"))
-
-    def total(name: str, term: Callable[[Column, Column], Column]) -> Column:
-        return (F.col(name) + F.when(first, term(F.col("_px"), F.col("_py"))).otherwise(0)
-                + F.when(second, term(F.col("_qx"), F.col("_qy"))).otherwise(0))
-
-    w = pearson_from_sums(
-        total("_n", lambda a, b: F.lit(1)), total("_sx", lambda a, b: a), total("_sy", lambda a, b: b),
-        total("_sxy", lambda a, b: a * b), total("_sxx", lambda a, b: a * a), total("_syy", lambda a, b: b * b), min_overlap)
-    return full.select(USER, "neighbor_id", w.alias("similarity")).where("similarity <> 0")
-
-
-def zero_neighbors(pairs: DataFrame, clean: DataFrame, edges: DataFrame, favourites: DataFrame, sizes: DataFrame,
-                   tried: int = 200) -> DataFrame:
-    """Per test pair (u, i) with ``needed``, ``n_zero``: raters of i who share a business with u but have weight 0.
-
-    Only whether there are ``needed`` of them matters.  About ``tried`` raters of i are therefore tested first, on u's
-    favourite alone; where these are enough their number is returned, and elsewhere all raters are counted in full.
-    """
-    spark = clean.sparkSession
-    raters = clean.select(F.col(USER).alias("neighbor_id"), ITEM)
-
-    def strangers(some: DataFrame, of: DataFrame) -> DataFrame:
-        met = some.join(of, ITEM).where(F.col(USER) != F.col("neighbor_id"))
-        return met.join(edges.select(USER, "neighbor_id"), [USER, "neighbor_id"], "left_anti")
-
-    few = stage(spark, raters.join(sizes, ITEM).where(F.pmod(F.xxhash64("neighbor_id"), "n_users") < tried).select(
-        "neighbor_id", ITEM), "some_raters")
-    liked = favourites.select(USER, F.col("favourite").alias("_p"))
-    fans = clean.select(F.col(USER).alias("neighbor_id"), F.col(ITEM).alias("_p"))
-    quick = strangers(pairs, few).join(liked, USER).join(fans, ["neighbor_id", "_p"]).groupBy(USER, ITEM).agg(
-        F.count(F.lit(1)).alias("n_zero"))
-    quick = stage(spark, pairs.join(quick, [USER, ITEM]).where(F.col("n_zero") >= F.col("needed")).select(
-        USER, ITEM, "n_zero"), "enough_zero_neighbors")
-    shared = clean.select(USER, F.col(ITEM).alias("_b"))
-    rest = strangers(pairs.join(quick, [USER, ITEM], "left_anti").select(USER, ITEM), raters)
-    rest = rest.join(clean.select(F.col(USER).alias("neighbor_id"), F.col(ITEM).alias("_b")), "neighbor_id").join(
-        shared, [USER, "_b"]).select(USER, ITEM, "neighbor_id").distinct()
-    return quick.unionByName(rest.groupBy(USER, ITEM).agg(F.count(F.lit(1)).alias("n_zero")))
-
-
 def signed_topk_predict(test: DataFrame, clean: DataFrame, k: int = 10, min_overlap: int = 1,
                         default: float = DEFAULT_RATING) -> DataFrame:
     """User-based CF over the k most similar raters of i that share a business with u, any sign.
 
-    Neighbours of weight 0 add nothing to a prediction; they only keep negative ones out of the first k.  They are
-    counted where that matters: for pairs with a negative neighbour and fewer than k positive ones.
+    Ids are replaced by numbers in the same order, on which blocks of users are compared.
     """
     spark = clean.sparkSession
-    sizes = stage(spark, item_sizes(clean), "item_sizes")
-    favourites = stage(spark, clean.join(sizes, ITEM).groupBy(USER).agg(F.max(F.struct("n_users", ITEM, STARS)).alias("_f")).select(
-        USER, F.col(f"_f.{ITEM}").alias("favourite"), F.col(f"_f.{STARS}").alias("favourite_stars")), "favourites")
-    edges = stage(spark, signed_user_edges(test, clean, favourites, min_overlap), "signed_edges")
-    rows = stage(spark, neighbor_ratings(test, edges, clean), "signed_neighbors")
-    w = F.col("similarity")
-    counts = rows.groupBy(USER, ITEM).agg(F.count_if(w > 0).alias("_pos"), F.count_if(w < 0).alias("_neg"))
-    open_pairs = stage(spark, counts.where((F.col("_neg") > 0) & (F.col("_pos") < k)).select(
-        USER, ITEM, (k - F.col("_pos")).alias("needed")), "open_pairs")
-    zeros = stage(spark, zero_neighbors(open_pairs, clean, edges, favourites, sizes), "zero_neighbors")
-    ranked = rank_neighbors(rows, k, strongest=True).join(zeros, [USER, ITEM], "left")
-    chosen = ranked.where((w > 0) | (F.col("rank") + F.coalesce("n_zero", F.lit(0)) <= k))
+    dictionary = stage(spark, id_dictionary(clean, test), "id_dictionary")
+    ratings = stage(spark, encode_ratings(clean, dictionary), "encoded_ratings")
+    pairs = stage(spark, encode_ratings(test, dictionary), "encoded_pairs")
+    found = nearest_raters(pairs, ratings, k, min_overlap)
+    means = stage(spark, ratings.groupBy(F.col("user_idx").alias("neighbor_id")).agg(F.avg(STARS).alias("neighbor_mean")),
+                  "neighbor_means")
+    ranked = rank_neighbors(found.select(F.col("user_idx").alias(USER), F.col("business_idx").alias(ITEM), "similarity",
+                                         F.col("neighbor_idx").alias("neighbor_id"), "neighbor_stars"), k, strongest=True)
+    chosen = ranked.withColumnsRenamed({USER: "user_idx", ITEM: "business_idx"}).join(means, "neighbor_id").join(
+        pairs.drop(STARS), ["user_idx", "business_idx"])
     return deviation_predict(test, clean, chosen, default)

@@ -9,6 +9,7 @@ import random
 import pytest
 
 from corate.operators import jaccard, pearson, predict
+from corate.operators.nearest_raters import nearest_raters
 from corate.session import stage
 
 SCHEMA = "user_id string, business_id string, stars double"
@@ -46,7 +47,7 @@ def _brute_jaccard(rows, t):
     return out
 
 
-def _brute_pearson(rows, floor):
+def _brute_pearson(rows, floor, positive_only=True):
     by_user = {}
     for u, i, s in rows:
         by_user.setdefault(u, {})[i] = s
@@ -61,7 +62,7 @@ def _brute_pearson(rows, floor):
         num = n * sum(p * q for p, q in zip(x, y)) - sum(x) * sum(y)
         den = (n * sum(p * p for p in x) - sum(x) ** 2) * (n * sum(q * q for q in y) - sum(y) ** 2)
         w = 0.0 if den == 0 else num / math.sqrt(den)
-        if w > 0:
+        if w > 0 or not positive_only:
             out[(a, b)] = w
     return out
 
@@ -127,3 +128,27 @@ def test_joins_split_hot_keys(spark, split_early):
     assert _split_joins(predict.user_cf_predict(test, clean, no_edges)) >= 1
     assert _split_joins(predict.item_cf_predict(test, clean, edges)) >= 1
     assert _split_joins(predict.item_knn_predict(test, clean, edges)) >= 1
+
+
+def test_nearest_raters_are_the_same_in_blocks_of_any_size(spark):
+    rows = _skewed_rows()
+    users, items = (sorted({r[k] for r in rows}) for k in (0, 1))
+    ratings = stage(spark, spark.createDataFrame([(users.index(u), items.index(i), s) for u, i, s in rows],
+                                                 "user_idx long, business_idx long, stars double"), "numbered")
+    asked = [(users.index(u), items.index(i)) for u in ("heavy", *users[1:20]) for i in ("hot", "b001", "b002")]
+    pairs = spark.createDataFrame([(*p, 1.0) for p in asked], "user_idx long, business_idx long, stars double")
+
+    by_user = {}
+    for u, i, s in rows:
+        by_user.setdefault(users.index(u), {})[items.index(i)] = s
+    weights = {tuple(users.index(x) for x in p): w for p, w in _brute_pearson(rows, 1, positive_only=False).items()}
+    want = {}
+    for u, i in asked:
+        near = [(-round(weights.get((min(u, v), max(u, v)), 0.0), 9), v) for v, own in by_user.items()
+                if v != u and i in own and own.keys() & by_user[u].keys()]
+        want[u, i] = sorted(near)[:5]
+    for sizes in ({}, {"asking": 7, "neighbors": 40}):
+        got = {}
+        for r in nearest_raters(pairs, ratings, 5, **sizes).collect():
+            got.setdefault((r.user_idx, r.business_idx), []).append((-round(r.similarity, 9), r.neighbor_idx))
+        assert {p: sorted(near)[:5] for p, near in got.items()} == {p: near for p, near in want.items() if near}
