@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash: 64-bit fingerprints that differ in a few bits are linked.
 
-The comparison is exact.  Fingerprints within r bits of each other agree in at least one of r + 1 blocks of
-bits, so each distinct fingerprint is dealt to one group per block, and every group is compared in full, tile
+The comparison is exact.  Fingerprints within r bits of each other agree in at least two of r + 2 blocks of
+bits, so each distinct fingerprint is dealt to one group per pair of blocks, and every group is compared in full, tile
 by tile, with exclusive-or and bit counts.  Inside a group the fingerprints are ordered by population count, and
 tile pairs whose counts differ by more than r are skipped.  A group too large for one task is split, and its parts
 meet pairwise in tasks of their own.  A tile reports a link from each fingerprint to the first of its set rather
@@ -15,7 +15,7 @@ ids are null.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -113,10 +113,11 @@ def _compare_groups(distance: int):
 
 def near_links(prints: DataFrame, distance: int, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within the distance, directly or through others."""
-    n = distance + 1
+    n = distance + 2
     edges = [BITS * k // n for k in range(n + 1)]
     value = lambda low, high: F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-    keys = [F.xxhash64(F.lit(k), value(low, high)) for k, (low, high) in enumerate(zip(edges, edges[1:]))]
+    blocks = [(F.lit(k), value(low, high)) for k, (low, high) in enumerate(zip(edges, edges[1:]))]
+    keys = [F.xxhash64(*a, *b) for a, b in combinations(blocks, 2)]
     dealt = prints.select(F.explode(F.array(*keys)).alias("block"), "fingerprint")
     large = dealt.groupBy("block").count().where(F.col("count") > group_rows).select(
         "block", F.ceil(F.col("count") / group_rows).alias("parts"))
