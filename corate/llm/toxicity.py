@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,11 +83,11 @@ class CharacterModel:
         return cls(*(np.array(x, dtype=np.int64) for x in (sorted(counts), [counts[k] for k in sorted(counts)])))
 
     @classmethod
-    def fit_corpus(cls, docs: DataFrame, min_texts: int) -> CharacterModel:
-        """Learns the plain words that at least ``min_texts`` documents use, each as often as documents use it."""
+    def fit_corpus(cls, docs: DataFrame) -> CharacterModel:
+        """Learns the plain words of all documents, each as often as documents use it."""
         tokens = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("token")).groupBy("token").count()
         words = tokens.select(F.regexp_replace("token", r"^\p{Punct}+|\p{Punct}+$", "").alias("word"), "count").where(
-            F.col("word").rlike(PLAIN_WORD)).groupBy("word").agg(F.sum("count").alias("texts")).where(F.col("texts") >= min_texts)
+            F.col("word").rlike(PLAIN_WORD)).groupBy("word").agg(F.sum("count").alias("texts"))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -194,9 +195,8 @@ def _spaced(texts: Texts, owner: np.ndarray, first: np.ndarray, last: np.ndarray
 def features(column: pa.Array, model: CharacterModel) -> Rows:
     """Hashed restored words and their beginnings, each once per text."""
     found, done = [np.zeros(0, dtype=np.int64)], 0
-    for part in Texts.of(column).slices():
+    for part in Texts.of(pc.utf8_lower(column.cast(pa.large_string()))).slices():
         parts = [np.zeros(0, dtype=np.int64)]
-        part = part.lowered()
         starts, ends = part.pieces(SPACE)
         owner = part.owner(starts)
         first, last = _trimmed(part, starts, ends)
@@ -302,13 +302,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.concatenate(margins) + self.intercept, -30, 30)))
 
 
-def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, rows_per_class: int = 2500,
-                 min_texts: int = 3) -> ToxicityModel:
+def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, rows_per_class: int = 2500) -> ToxicityModel:
     """Fits the character model on the words of all documents and the classifier on a bounded sample.
 
-    The sample has at most ``rows_per_class`` labelled documents of either kind; the character model learns the plain
-    words that at least ``min_texts`` documents use.
+    The sample has at most ``rows_per_class`` labelled documents of either kind.
     """
-    characters = CharacterModel.fit_corpus(docs, min_texts)
+    characters = CharacterModel.fit_corpus(docs)
     sample = labelled_sample(spark, docs, labels, "toxic", rows_per_class)
     return ToxicityModel(characters, *fit_sparse_logistic(*collect_rows(sample, lambda texts: features(texts, characters))))

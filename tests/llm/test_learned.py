@@ -19,6 +19,8 @@ def test_held_out_accuracy(spark, tables_dir, job, label, right):
     rows = job(spark, tables_dir).join(labels, "doc_id").where("held_out").select("predicted", label, "score").collect()
     assert np.mean([r[0] == r[1] for r in rows]) >= right
     assert all(0 <= r.score <= 1 for r in rows)
+    found = [r[0] for r in rows if r[1] == 1]
+    print(f"{label}: {sum(found)} of {len(found)} found")
 
 
 def test_disguised_words_are_restored():
@@ -47,6 +49,12 @@ def test_signs_at_the_edges_are_read_as_letters():
     assert read("2024") != read(model.restore("2024")) and not read("***") and read("paper.") == read("paper")
 
 
+def test_capitals_of_all_alphabets_count_as_small_letters():
+    model = CharacterModel.fit(["blöd"])
+    capitals, small = (toxic_features(pa.array([text]), model) for text in ("BLÖD ÉTÉ", "blöd été"))
+    assert np.array_equal(capitals.features, small.features)
+
+
 def test_words_of_unlabelled_documents_are_known(spark):
     # Texts made up for the test: the labelled ones hold the word in disguise only.
     texts = ["such a c1own", "a c|own again", "fine weather", "good paper"] + ["the clown came", "a clown went"] * 3
@@ -54,7 +62,7 @@ def test_words_of_unlabelled_documents_are_known(spark):
     labels = spark.createDataFrame([(0, 1), (1, 1), (2, 0), (3, 0)], "doc_id int, toxic int")
     characters = fit_toxicity(spark, docs, labels).characters
     assert [characters.restore(w) for w in ("c1own", "c|own")] == ["clown", "clown"]
-    assert characters.count("clown") == 6 and characters.count("weath") == 0
+    assert characters.count("clown") == 6 and characters.count("weath") == 1
     empty = fit_toxicity(spark, docs.where("doc_id < 0"), labels).characters
     assert empty.count("clown") == 0
 
