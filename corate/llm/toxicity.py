@@ -12,9 +12,7 @@ Only the text is used for a score.  A null or empty text has no words and gets t
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,8 +29,9 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "li", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou"}
 LOOKALIKE_COST, DROP_COST, REPEAT_COST = 1.0, 5.0, 0.5
 CONTEXT = 4
-# Character n-grams are counted at so many places at most, found by their hash.
-PLACES = 1 << 24
+# Character n-grams are counted at 2 to the power of so many places at most, found by their hash.
+PLACE_BITS = 24
+GRAM_BASE, GRAM_SPREAD = 0x100000001B3, 0x9E3779B97F4A7C15
 REMEMBERED = 200_000
 BUCKETS = 1 << 18
 SCORED_AT_ONCE = 500
@@ -51,21 +50,31 @@ LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
 
 def _place(gram: str) -> int:
-    return zlib.crc32(gram.encode()) % PLACES
+    value = len(gram)
+    for letter in gram:
+        value = (value * GRAM_BASE + ord(letter)) & 0xFFFFFFFFFFFFFFFF
+    return (value * GRAM_SPREAD & 0xFFFFFFFFFFFFFFFF) >> 64 - PLACE_BITS
 
 
-def _count_grams(words: Iterable[tuple[str, int]]) -> Counter[int]:
-    """By place, how often n-grams of up to ``CONTEXT`` + 1 characters occur in words that are used so many times."""
-    counts: Counter[str] = Counter()
-    for word, times in words:
-        padded = f" {word} "
-        for end in range(2, len(padded) + 1):
-            for start in range(max(0, end - CONTEXT - 1), end + 1):
-                counts[padded[start:end]] += times
-    places: Counter[int] = Counter()
-    for gram, times in counts.items():
-        places[_place(gram)] += times
-    return places
+def _count_grams(words: list[str], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ascending order and how often n-grams of up to ``CONTEXT`` + 1 characters fall on them.
+
+    Each word occurs so many times and has a space on both sides; n-grams end after its first space.
+    """
+    letters = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    sizes = np.array([len(word) + 2 for word in words], dtype=np.int64)
+    within = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    weight = np.repeat(times, sizes)
+    places, weights = [], []
+    for n in range(CONTEXT + 2):
+        last = np.flatnonzero(within >= max(1, n - 1))
+        value = np.full(len(last), n, dtype=np.uint64)
+        for back in range(n - 1, -1, -1):
+            value = value * np.uint64(GRAM_BASE) + letters[last - back]
+        places.append((value * np.uint64(GRAM_SPREAD)) >> np.uint64(64 - PLACE_BITS))
+        weights.append(weight[last])
+    found, which = np.unique(np.concatenate(places).astype(np.int64), return_inverse=True)
+    return found, np.bincount(which, np.concatenate(weights), minlength=len(found)).astype(np.int64)
 
 
 @dataclass
@@ -79,8 +88,7 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, words: list[str]) -> CharacterModel:
-        counts = _count_grams((word, 1) for word in words)
-        return cls(*(np.array(x, dtype=np.int64) for x in (sorted(counts), [counts[k] for k in sorted(counts)])))
+        return cls(*_count_grams(words, np.ones(len(words), dtype=np.int64)))
 
     @classmethod
     def fit_corpus(cls, docs: DataFrame) -> CharacterModel:
@@ -91,8 +99,8 @@ class CharacterModel:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = _count_grams(zip(*(column.to_pylist() for column in batch.columns)))
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["place", "times"])
+                found = _count_grams(batch.column(0).to_pylist(), batch.column(1).to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(part) for part in found], ["place", "times"])
 
         table = words.mapInArrow(count, "place bigint, times bigint").groupBy("place").agg(F.sum("times").alias("times")).toArrow()
         places, counts = (column.to_numpy() for column in table.columns)
