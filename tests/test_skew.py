@@ -130,6 +130,20 @@ def test_joins_split_hot_keys(spark, split_early):
     assert _split_joins(predict.item_knn_predict(test, clean, edges)) >= 1
 
 
+def test_jaccard_candidates_share_enough_of_their_prefixes(spark):
+    # Made-up audiences of 40: a and b share 30 raters, every other pair only one.
+    sets = {"a": range(40), "b": range(10, 50)} | {f"x{k}": [0, *range(100 * k, 100 * k + 39)] for k in range(1, 9)}
+    clean = stage(spark, spark.createDataFrame([(f"u{u:04d}", b, 3.0) for b, own in sets.items() for u in own], SCHEMA), "audiences")
+    tokens = jaccard.prefix_tokens(clean.where("user_id <> 'u0000'").unionByName(clean.where("user_id = 'u0000'")), 0.5)
+    pairs = lambda found: {(r.business_id_1, r.business_id_2) for r in found.collect()}
+    assert pairs(jaccard.prefix_candidates(tokens, 0.5)) == {("a", "b")}
+    want = {("a", "b"): 0.6}
+    for asked in ("a", "b"), ("b",), ("x1",):
+        only = spark.createDataFrame([(b,) for b in asked], "business_id string")
+        got = {(r.business_id_1, r.business_id_2): r.similarity for r in jaccard.exact_jaccard_pairs(clean, 0.5, only=only).collect()}
+        assert got == (want if "b" in asked else {})
+
+
 def test_nearest_raters_are_the_same_in_blocks_of_any_size(spark):
     rows = _skewed_rows()
     users, items = (sorted({r[k] for r in rows}) for k in (0, 1))
