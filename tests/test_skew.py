@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 
 import pytest
 
-from corate.operators import jaccard, pearson, predict
+from corate.operators import jaccard, pearson, predict, recommend
 from corate.operators.nearest_raters import nearest_raters
 from corate.session import stage
 
@@ -144,6 +145,21 @@ def test_jaccard_candidates_share_enough_of_their_prefixes(spark):
         assert got == (want if "b" in asked else {})
 
 
+def test_item_neighbours_are_not_shuffled(spark, split_early):
+    # Made-up ratings of 200 users: every business is a neighbour of all others.
+    rows = [(f"u{u:03d}", f"b{b:02d}", float(1 + (u * b) % 5)) for u in range(200) for b in range(60) if (u + b) % 20 == 0]
+    clean = stage(spark, spark.createDataFrame(rows, SCHEMA), "few_each")
+    names = [f"b{b:02d}" for b in range(60)]
+    edges = stage(spark, spark.createDataFrame([(i, j, 0.5) for i in names for j in names if i != j],
+                                               "business_id string, neighbor_id string, similarity double"), "all_edges")
+    listed = recommend.item_cf_candidates(clean, edges)
+    assert listed.count() == 200 * 60 - len(rows)
+    near = predict.rated_item_neighbors(clean, clean, edges).groupBy("user_id", "business_id").count()
+    for found in (listed, near):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\d+, (business|neighbor)_id", plan)
+
+
 def test_nearest_raters_are_the_same_in_blocks_of_any_size(spark):
     rows = _skewed_rows()
     users, items = (sorted({r[k] for r in rows}) for k in (0, 1))
