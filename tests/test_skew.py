@@ -160,6 +160,39 @@ def test_item_neighbours_are_not_shuffled(spark, split_early):
         assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\d+, (business|neighbor)_id", plan)
 
 
+def test_ungated_predictions_are_the_same_however_pairs_are_found(spark):
+    rows = _skewed_rows()
+    by_user, by_item = {}, {}
+    for u, i, s in rows:
+        by_user.setdefault(u, {})[i] = s
+        by_item.setdefault(i, set()).add(u)
+    asked = [(u, i) for u in ("heavy", "new", *sorted(by_user)[1:40]) for i in ("hot", "b001", "b002_twin", "unseen")]
+    weights = _brute_pearson([(i, u, s) for u, i, s in rows], 4, positive_only=False)
+    assert any(w < 0 for w in weights.values()) and any(w > 0 for w in weights.values())
+    want = {}
+    for u, i in asked:
+        own = by_user.get(u, {})
+        w = {j: weights.get((min(i, j), max(i, j)), 0.0) if i != j and by_item.get(i, set()) & by_item[j] else 1 / len(own) for j in own}
+        total = sum(map(abs, w.values()))
+        want[u, i] = sum(w[j] * own[j] for j in own) / total if total else 3.5
+
+    clean = spark.createDataFrame(rows, SCHEMA).repartition(6)
+    test = spark.createDataFrame([(*p, 1.0) for p in asked], SCHEMA)
+    edges = pearson.symmetric_edges(pearson.item_pearson(clean, 4), "business_id_1", "business_id_2", "business_id", "neighbor_id")
+    for longest in (1000, 2, 0):
+        got = {(r.user_id, r.business_id): r.prediction for r in predict.item_ungated_predict(test, clean, edges, longest_list=longest).collect()}
+        assert got == pytest.approx(want)
+
+
+def test_only_pairs_asked_about_are_looked_up_in_long_lists(spark):
+    # Made-up ratings: one user rated 40 businesses, and 30 users rated the same two.
+    rows = [("busy", b, 3.0) for b in range(40)] + [(f"u{u:02d}", b, 4.0) for u in range(30) for b in (50, 51)]
+    ratings = spark.createDataFrame(rows, "user_id string, business_id long, stars double")
+    asked = spark.createDataFrame([(1, 2), (1, 2), (3, 50), (50, 51)], "business_id_1 long, business_id_2 long")
+    found = sorted(map(tuple, predict.corated_pairs(asked, ratings, longest_list=10).collect()))
+    assert found == [(1, 2), (50, 51)]
+
+
 def test_nearest_raters_are_the_same_in_blocks_of_any_size(spark):
     rows = _skewed_rows()
     users, items = (sorted({r[k] for r in rows}) for k in (0, 1))
