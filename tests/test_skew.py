@@ -193,6 +193,18 @@ def test_only_pairs_asked_about_are_looked_up_in_long_lists(spark):
     assert found == [(1, 2), (50, 51)]
 
 
+def test_gated_coratings_read_only_the_ratings_of_gated_businesses(spark):
+    clean = stage(spark, spark.createDataFrame(_skewed_rows(), SCHEMA), "all_ratings")
+    gate = spark.createDataFrame([("b001", "b001_twin"), ("b002", "hot")], "business_id_1 string, business_id_2 string")
+    found = pearson.gated_coratings(clean, gate)
+    by_item = {}
+    for u, i, s in clean.collect():
+        by_item.setdefault(i, {})[u] = s
+    want = {(u, a, b, by_item[a][u], by_item[b][u]) for a, b in map(tuple, gate.collect()) for u in by_item[a].keys() & by_item[b].keys()}
+    assert want and sorted(map(tuple, found.collect())) == sorted(want)
+    assert not set(found.inputFiles()) & set(clean.inputFiles())
+
+
 def test_nearest_raters_are_the_same_in_blocks_of_any_size(spark):
     rows = _skewed_rows()
     users, items = (sorted({r[k] for r in rows}) for k in (0, 1))
