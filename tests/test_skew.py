@@ -205,6 +205,15 @@ def test_gated_coratings_read_only_the_ratings_of_gated_businesses(spark):
     assert not set(found.inputFiles()) & set(clean.inputFiles())
 
 
+def test_item_based_predictions_join_ratings_by_user_alone(spark, split_early):
+    clean = stage(spark, spark.createDataFrame(_skewed_rows(), SCHEMA), "all_ratings")
+    edges = spark.createDataFrame([("b001", "hot", 0.5), ("hot", "b001", 0.5)], "business_id string, neighbor_id string, similarity double")
+    found = predict.item_cf_predict(clean, clean, edges)
+    assert found.count() == clean.count()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\d+, (?!business_id)[a-z_]+#", plan)
+
+
 def test_nearest_raters_are_the_same_in_blocks_of_any_size(spark):
     rows = _skewed_rows()
     users, items = (sorted({r[k] for r in rows}) for k in (0, 1))
