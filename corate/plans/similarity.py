@@ -16,6 +16,7 @@ from corate.operators import jaccard, minhash
 from corate.operators.ids import global_rank
 from corate.operators.matrix import item_user_sets as _item_user_sets
 from corate.plans.inputs import clean_cte, clean_train
+from corate.session import stage
 
 THRESHOLD = 0.5
 PAIR_KEY = ["business_id_1", "business_id_2"]
@@ -140,14 +141,16 @@ def lsh_band_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each setting uses the universal family with bands x rows hashes; recall is
     measured against the exact pairs, and the theoretical candidate probability
-    of a pair at the threshold is reported beside it.
+    of a pair at the threshold is reported beside it.  The first hashes of the
+    family are the same however many are asked for, so one set of signatures
+    serves all settings.
     """
     clean = clean_train(spark, tables_dir, staged=True)
-    truth = jaccard.exact_jaccard_pairs(clean, THRESHOLD).select(*PAIR_KEY)
+    truth = stage(spark, jaccard.exact_jaccard_pairs(clean, THRESHOLD).select(*PAIR_KEY), "similar_pairs")
     settings = [(10, 2), (14, 2), (5, 4), (20, 1), (7, 3)]
+    sigs = stage(spark, minhash.signatures_universal(clean, max(n_bands * rows for n_bands, rows in settings)), "signatures")
     parts = []
     for n_bands, rows in settings:
-        sigs = minhash.signatures_universal(clean, n_bands * rows)
         cands = minhash.banded_candidates(sigs, n_bands, rows)
         parts.append(recall_summary(cands, truth).select(
             F.lit(n_bands).alias("bands"), F.lit(rows).alias("rows"), "n_candidates", "n_true", "n_found", "recall",

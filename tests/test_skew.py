@@ -6,11 +6,14 @@ import itertools
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from corate.operators import jaccard, pearson, predict, recommend
+from corate.operators import jaccard, minhash, pearson, predict, recommend
 from corate.operators.nearest_raters import nearest_raters
+from corate.plans import item_cf, similarity
+from corate.plans.inputs import clean_train
 from corate.session import stage
 
 SCHEMA = "user_id string, business_id string, stars double"
@@ -236,3 +239,12 @@ def test_nearest_raters_are_the_same_in_blocks_of_any_size(spark):
         for r in nearest_raters(pairs, ratings, 5, **sizes).collect():
             got.setdefault((r.user_idx, r.business_idx), []).append((-round(r.similarity, 9), r.neighbor_idx))
         assert {p: sorted(near)[:5] for p, near in got.items()} == {p: near for p, near in want.items() if near}
+
+
+def test_band_sweep_computes_signatures_once(spark, small_dir, monkeypatch):
+    make, asked = minhash.signatures_universal, []
+    monkeypatch.setattr(minhash, "signatures_universal", lambda clean, n, *a: asked.append(n) or make(clean, n, *a))
+    swept = {(r.bands, r.rows): r.n_candidates for r in similarity.lsh_band_sweep(spark, small_dir).collect()}
+    assert asked == [28]
+    clean = clean_train(spark, small_dir)
+    assert swept == {(b, r): minhash.banded_candidates(make(clean, b * r), b, r).count() for b, r in swept}
