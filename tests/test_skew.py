@@ -241,6 +241,18 @@ def test_nearest_raters_are_the_same_in_blocks_of_any_size(spark):
         assert {p: sorted(near)[:5] for p, near in got.items()} == {p: near for p, near in want.items() if near}
 
 
+def test_gated_weights_join_only_businesses_over_the_floor(spark, monkeypatch):
+    rows, joined = _skewed_rows(), []
+    find = jaccard.exact_jaccard_pairs
+    monkeypatch.setattr(jaccard, "exact_jaccard_pairs", lambda clean, t: joined.append(clean) or find(clean, t))
+    got = {(r.business_id_1, r.business_id_2): r.similarity for r in item_cf.gated_weights(spark.createDataFrame(rows, SCHEMA), 5).collect()}
+    similar, weights = _brute_jaccard(rows, 0.5), _brute_pearson([(i, u, s) for u, i, s in rows], 5)
+    want = {pair: w for pair, w in weights.items() if pair in similar}
+    assert want and got == pytest.approx(want)
+    sizes = Counter(i for _, i, _ in rows)
+    assert {r.business_id for r in joined[0].select("business_id").distinct().collect()} == {i for i, n in sizes.items() if n >= 5}
+
+
 def test_band_sweep_computes_signatures_once(spark, small_dir, monkeypatch):
     make, asked = minhash.signatures_universal, []
     monkeypatch.setattr(minhash, "signatures_universal", lambda clean, n, *a: asked.append(n) or make(clean, n, *a))
