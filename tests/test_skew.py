@@ -241,6 +241,12 @@ def test_nearest_raters_are_the_same_in_blocks_of_any_size(spark):
         assert {p: sorted(near)[:5] for p, near in got.items()} == {p: near for p, near in want.items() if near}
 
 
+def test_prefixes_leave_out_raters_of_a_single_business(spark):
+    rows = _skewed_rows() + [(f"once{k}", "b001", 3.0) for k in range(20)]
+    tokens = jaccard.prefix_tokens(spark.createDataFrame(rows, SCHEMA), 0.5).collect()
+    assert tokens and not any(r.user_id.startswith("once") for r in tokens)
+
+
 def test_gated_weights_join_only_businesses_over_the_floor(spark, monkeypatch):
     rows, joined = _skewed_rows(), []
     find = jaccard.exact_jaccard_pairs
