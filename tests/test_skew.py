@@ -259,6 +259,19 @@ def test_gated_weights_join_only_businesses_over_the_floor(spark, monkeypatch):
     assert {r.business_id for r in joined[0].select("business_id").distinct().collect()} == {i for i, n in sizes.items() if n >= 5}
 
 
+def test_gated_weights_merge_only_ratings_of_businesses_over_the_floor(spark, tmp_path, monkeypatch):
+    # Made-up ratings: two businesses with 600 common raters, some rows repeated, and one with 499 raters.
+    rows = [(f"u{u}", b, float(1 + (u * k) % 5)) for u in range(600) for b, k in (("a", 1), ("b", 6))]
+    few = [(f"u{u}", "few", 3.0) for u in range(499)]
+    spark.createDataFrame(rows + rows[:50] + few, SCHEMA).write.parquet(str(tmp_path / "train_ratings.parquet"))
+    weigh, merged = item_cf.gated_weights, []
+    monkeypatch.setattr(item_cf, "gated_weights", lambda clean, *a: merged.append(clean) or weigh(clean, *a))
+    want = [("a", "b", 600, pytest.approx(_brute_pearson([(i, u, s) for u, i, s in rows], 500)["a", "b"]))]
+    assert [tuple(r) for r in item_cf.item_pearson_gated(spark, str(tmp_path)).collect()] == want
+    assert sorted(map(tuple, item_cf.symmetric_item_neighbors(spark, str(tmp_path)).select("business_id", "neighbor_id").collect())) == [("a", "b"), ("b", "a")]
+    assert [sorted(map(tuple, m.collect())) for m in merged] == [sorted(rows)] * 2
+
+
 def test_band_sweep_computes_signatures_once(spark, small_dir, monkeypatch):
     make, asked = minhash.signatures_universal, []
     monkeypatch.setattr(minhash, "signatures_universal", lambda clean, n, *a: asked.append(n) or make(clean, n, *a))
