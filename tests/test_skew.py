@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from corate.operators import jaccard, minhash, pearson, predict, recommend
 from corate.operators.nearest_raters import nearest_raters
@@ -247,6 +248,13 @@ def test_prefixes_leave_out_raters_of_a_single_business(spark):
     assert tokens and not any(r.user_id.startswith("once") for r in tokens)
 
 
+def test_exact_jaccard_with_raters_of_equal_hash(spark, monkeypatch):
+    rows = _skewed_rows()
+    monkeypatch.setattr(jaccard, "numbered_raters", lambda clean: clean.select(F.expr("crc32(user_id) % 40").alias("user_id"), "business_id"))
+    got = {(r.business_id_1, r.business_id_2): r.similarity for r in jaccard.exact_jaccard_pairs(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == pytest.approx(_brute_jaccard(rows, 0.5))
+
+
 def test_gated_weights_join_only_businesses_over_the_floor(spark, monkeypatch):
     rows, joined = _skewed_rows(), []
     find = jaccard.exact_jaccard_pairs
