@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from corate.operators.ids import global_rank, running_totals
-from corate.plans import factorization
+from corate.plans import factorization, files
 
 
 @pytest.fixture
@@ -46,6 +46,7 @@ def few_ratings(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     factorization.als_predict,
+    files.als_prediction_job,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
