@@ -47,6 +47,7 @@ def few_ratings(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     factorization.als_predict,
     files.als_prediction_job,
+    factorization.als_top_n_recommendations,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
