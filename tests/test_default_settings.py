@@ -48,6 +48,7 @@ def few_ratings(spark, tmp_path_factory):
     factorization.als_predict,
     files.als_prediction_job,
     factorization.als_top_n_recommendations,
+    factorization.als_with_fallback,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
