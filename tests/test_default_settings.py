@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from corate.operators.ids import global_rank, running_totals
-from corate.plans import factorization, files
+from corate.plans import factorization, files, ratings
 
 
 @pytest.fixture
@@ -49,6 +49,7 @@ def few_ratings(spark, tmp_path_factory):
     files.als_prediction_job,
     factorization.als_top_n_recommendations,
     factorization.als_with_fallback,
+    ratings.decode_ids,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
