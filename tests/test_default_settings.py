@@ -50,6 +50,7 @@ def few_ratings(spark, tmp_path_factory):
     factorization.als_top_n_recommendations,
     factorization.als_with_fallback,
     ratings.decode_ids,
+    ratings.encode_ratings,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
