@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from corate.operators.ids import global_rank, running_totals
-from corate.plans import factorization, files, ratings
+from corate.plans import factorization, feed, files, ratings
 
 
 @pytest.fixture
@@ -51,6 +51,7 @@ def few_ratings(spark, tmp_path_factory):
     factorization.als_with_fallback,
     ratings.decode_ids,
     ratings.encode_ratings,
+    feed.feed_backtest_job,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
