@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from corate.operators.ids import global_rank, running_totals
-from corate.plans import factorization, feed, files, ratings
+from corate.plans import factorization, feed, files, ratings, similarity
 
 
 @pytest.fixture
@@ -52,6 +52,7 @@ def few_ratings(spark, tmp_path_factory):
     ratings.decode_ids,
     ratings.encode_ratings,
     feed.feed_backtest_job,
+    similarity.filter_similarity,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
