@@ -53,6 +53,7 @@ def few_ratings(spark, tmp_path_factory):
     ratings.encode_ratings,
     feed.feed_backtest_job,
     similarity.filter_similarity,
+    ratings.id_dictionary,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
