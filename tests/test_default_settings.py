@@ -54,6 +54,7 @@ def few_ratings(spark, tmp_path_factory):
     feed.feed_backtest_job,
     similarity.filter_similarity,
     ratings.id_dictionary,
+    ratings.hot_business_skew_report,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
