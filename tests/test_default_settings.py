@@ -55,6 +55,7 @@ def few_ratings(spark, tmp_path_factory):
     similarity.filter_similarity,
     ratings.id_dictionary,
     ratings.hot_business_skew_report,
+    similarity.jaccard_verify,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
