@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from corate.operators.ids import global_rank, running_totals
-from corate.plans import factorization, feed, files, ratings, similarity
+from corate.plans import evaluation, factorization, feed, files, ratings, similarity
 
 
 @pytest.fixture
@@ -56,6 +56,7 @@ def few_ratings(spark, tmp_path_factory):
     ratings.id_dictionary,
     ratings.hot_business_skew_report,
     similarity.jaccard_verify,
+    evaluation.holdout_method_report,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
