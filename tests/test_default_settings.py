@@ -57,6 +57,7 @@ def few_ratings(spark, tmp_path_factory):
     ratings.hot_business_skew_report,
     similarity.jaccard_verify,
     evaluation.holdout_method_report,
+    similarity.lsh_bands,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
