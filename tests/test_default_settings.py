@@ -58,6 +58,7 @@ def few_ratings(spark, tmp_path_factory):
     similarity.jaccard_verify,
     evaluation.holdout_method_report,
     similarity.lsh_bands,
+    similarity.lsh_buckets,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
