@@ -59,6 +59,7 @@ def few_ratings(spark, tmp_path_factory):
     evaluation.holdout_method_report,
     similarity.lsh_bands,
     similarity.lsh_buckets,
+    similarity.lsh_candidates,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
