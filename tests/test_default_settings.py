@@ -63,6 +63,7 @@ def few_ratings(spark, tmp_path_factory):
     similarity.lsh_recall_vs_exact,
     similarity.signature_similarity,
     evaluation.recommender_comparison_job,
+    similarity.minhash_signatures,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
