@@ -64,6 +64,7 @@ def few_ratings(spark, tmp_path_factory):
     similarity.signature_similarity,
     evaluation.recommender_comparison_job,
     similarity.minhash_signatures,
+    similarity.size_ratio_filter,
 ], ids=lambda job: job.__name__)
 def test_job(spark, unset_partitions, few_ratings, job):
     assert job(spark, few_ratings).collect()
